@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripewatch.operators import archive as AR
 from ripewatch.operators import bounds as B
+from ripewatch.operators import registry as RG
 from ripewatch.operators import kmeans as KM
 from ripewatch.operators import pick, scale
 from ripewatch.operators import snapshot as S
@@ -19,7 +21,9 @@ from ripewatch.operators.changes import apply_changes
 from ripewatch.plans import cycle as C
 from ripewatch.plans import model_store as MS
 from ripewatch.plans.workspace import run_folder
+from ripewatch.functions.validity import all_valid
 from ripewatch.sources import collection
+from ripewatch.sources.schemas import CHANNELS
 from ripewatch.sources.records import read_records, write_records
 from ripewatch.sources.tables import read_table, table_path
 
@@ -206,3 +210,79 @@ def run_cycle_after_changes(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "cycle")
     return C.run_cycle(read_table(spark, root, "readings"), out, out + "/model", STANDALONE_RUN,
                        changes=read_table(spark, root, "reading_changes"))
+
+
+# ---- archived models -----------------------------------------------------------------------
+
+def saved_model_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived model with its centre count and whether it can score readings."""
+    return AR.catalog(read_table(spark, root, "saved_models"), read_table(spark, root, "model_centres"))
+
+
+def _archive(spark: SparkSession, root: str):
+    return read_table(spark, root, "saved_models"), read_table(spark, root, "model_centres")
+
+
+def score_readings_saved_model(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
+    """Every training row scored by one archived model (default: the newest) with its own bounds."""
+    saved, centres = _archive(spark, root)
+    uid = uid or AR.default_uid(saved)
+    models = AR.collect_models(saved, centres, [uid] if uid else [])
+    clean = clean_readings(spark, root)
+    if not models:
+        return clean.select("_id", F.lit(None).cast("int").alias("cluster"),
+                            F.lit(None).cast("double").alias("sq_dist"))
+    return AR.score_readings(clean, models[0])
+
+
+def saved_model_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived model's WSSSE over the training rows, with scored and unscored counts."""
+    saved, centres = _archive(spark, root)
+    return AR.models_cost(_training(spark, root), AR.collect_models(saved, centres))
+
+
+def backfill_clusters_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Each current reading scored by the archived model in effect when it was exported; written as a table."""
+    saved, centres = _archive(spark, root)
+    prepared = AR.prepared_models(saved, centres)
+    effective = None
+    if saved.count() <= AR.MAX_LITERAL_MODELS:
+        effective = [(r["uid"], r["saved_at"]) for r in saved.select("uid", "saved_at").collect()]
+    snap = spark.read.parquet(write_records(_snapshot(spark, root), run_folder(spark, "snapshot"),
+                                            "run_id", STANDALONE_RUN))
+    rows = snap.where(all_valid()).select("_id", "ingested_at", *CHANNELS)
+    scores = AR.backfill(rows, prepared, effective)
+    path = write_records(scores, run_folder(spark, "backfill"), "run_id", STANDALONE_RUN)
+    return spark.read.parquet(path)
+
+
+# ---- registration and status logs ----------------------------------------------------------
+
+def latest_model_record(spark: SparkSession, root: str) -> DataFrame:
+    """Per model path, the registration in effect: the latest successfully posted uid."""
+    return RG.latest_model_record(read_table(spark, root, "model_log"))
+
+
+def failed_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose registration never succeeded, written as an error-log table and read back."""
+    failed = RG.failed_registrations(read_table(spark, root, "model_log"))
+    path = write_records(failed, run_folder(spark, "failed_registrations"), "run_id",
+                         STANDALONE_RUN)
+    return spark.read.parquet(path)
+
+
+def status_model_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Each status post with the uid registered for its path when it was posted."""
+    return RG.status_model_lookup(read_table(spark, root, "status_log"),
+                                  read_table(spark, root, "model_log"))
+
+
+def cycle_log(spark: SparkSession, root: str) -> DataFrame:
+    """One line per refresh cycle: registration and status outcome."""
+    return RG.cycle_log(read_table(spark, root, "model_log"), read_table(spark, root, "status_log"))
+
+
+def registry_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered path, whether the latest registration names the model stored there."""
+    return RG.registry_consistency(read_table(spark, root, "model_log"),
+                                   read_table(spark, root, "saved_models"))
