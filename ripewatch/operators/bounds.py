@@ -26,6 +26,10 @@ def column_max(df: DataFrame, fields: Sequence[str] = MODEL_FIELDS) -> DataFrame
     return df.agg(*[F.max(c).alias(f"maxVal_{c}") for c in fields])
 
 
+class CannotFit(ValueError):
+    """The training rows cannot be scaled and clustered (no rows, or a constant channel)."""
+
+
 @dataclass(frozen=True)
 class Bounds:
     """Per-channel minima and maxima of the training rows, and their count."""
@@ -43,10 +47,10 @@ class Bounds:
     def check(self) -> None:
         """Raise when the rows cannot be scaled and clustered."""
         if self.rows == 0:
-            raise ValueError("no readings: no training rows remain after validation")
+            raise CannotFit("no readings: no training rows remain after validation")
         bad = self.constant()
         if bad:
-            raise ValueError(f"constant channel(s) {', '.join(bad)}: range is zero, cannot scale")
+            raise CannotFit(f"constant channel(s) {', '.join(bad)}: range is zero, cannot scale")
 
 
 def bounds_agg(channels: Sequence[str] = CHANNELS) -> list:

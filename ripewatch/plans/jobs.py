@@ -286,3 +286,56 @@ def registry_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Per registered path, whether the latest registration names the model stored there."""
     return RG.registry_consistency(read_table(spark, root, "model_log"),
                                    read_table(spark, root, "saved_models"))
+
+
+# ---- streams -------------------------------------------------------------------------------
+# The tables are single files in a folder, so streams read the folder with a
+# file-name filter; any file later added under that name pattern is picked up.
+
+def _table_stream(spark: SparkSession, root: str, name: str, **kw) -> DataFrame:
+    from ripewatch.streaming.sources import file_stream
+    from ripewatch.sources.schemas import TABLES
+    return file_stream(spark, root, TABLES[name], file_glob=f"{name}.parquet", **kw)
+
+
+def ingest_readings_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Readings appended from a stream to a history table, each row once, with its batch id."""
+    from ripewatch.streaming import ingest
+    from ripewatch.streaming.sources import run_to_end
+    out = run_folder(spark, "ingest")
+    history, checkpoint = out + "/history", out + "/checkpoint"
+    run_to_end(ingest.start_ingest(_table_stream(spark, root, "readings"), history, checkpoint))
+    return ingest.read_history(spark, history)
+
+
+def refresh_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming refresh over the readings; the status row of the last published batch."""
+    from ripewatch.streaming import refresh
+    from ripewatch.streaming.sources import run_to_end
+    layout = refresh.RefreshLayout(run_folder(spark, "refresh"))
+    run_to_end(refresh.start_refresh(_table_stream(spark, root, "readings"), layout))
+    return refresh.latest_status(spark, layout)
+
+
+def stream_reading_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed applied as a stream to the collection snapshot; the final documents."""
+    from ripewatch.streaming import changes
+    from ripewatch.streaming.sources import run_to_end
+    table = changes.DocumentTable(run_folder(spark, "documents"))
+    changes.create(table, _snapshot(spark, root))
+    run_to_end(changes.start_change_stream(_table_stream(spark, root, "reading_changes"), table))
+    return changes.read_current(spark, table)
+
+
+def stream_score_readings(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
+    """Readings scored as they arrive by an archived model (default: the newest)."""
+    from ripewatch.streaming import scoring
+    from ripewatch.streaming.sources import run_to_end
+    saved, centres = _archive(spark, root)
+    uid = uid or AR.default_uid(saved)
+    models = AR.collect_models(saved, centres, [uid] if uid else [])
+    model = models[0] if models else AR.ArchivedModel(uid or "", (), (), (), ())
+    out = run_folder(spark, "scores")
+    run_to_end(scoring.start_scoring(_table_stream(spark, root, "readings"), model,
+                                     out + "/scores", out + "/checkpoint"))
+    return spark.read.parquet(out + "/scores")

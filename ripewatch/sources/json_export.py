@@ -28,7 +28,7 @@ def _unwrap_double(raw: Column) -> Column:
     """Parse a channel given as bare number text or as a $numberDouble object."""
     wrapped = F.get_json_object(raw, "$.$numberDouble")
     text = F.when(F.trim(raw).startswith("{"), wrapped).otherwise(raw)
-    return F.try_cast(text, "double")
+    return text.try_cast("double")
 
 
 def load_json_export(spark: SparkSession, location: str, **options: str) -> DataFrame:

@@ -55,7 +55,8 @@ def read_records(spark: SparkSession, table: str, key: str) -> DataFrame:
     """Read a record table, keeping only the newest attempt of each key value."""
     df = spark.read.option("basePath", table).parquet(table)
     newest = df.groupBy(key).agg(F.max(ATTEMPT).alias(ATTEMPT))
-    kept = df.join(newest, [key, ATTEMPT], "left_semi").drop(ATTEMPT)
+    kept = (df.join(newest, [key, ATTEMPT], "left_semi")
+            .select(*[c for c in df.columns if c != ATTEMPT]))
     # Partition discovery reads small integer keys back as int; keys are bigint.
     return kept.withColumn(key, F.col(key).cast("bigint")) if key in NUMERIC_KEYS else kept
 
