@@ -87,8 +87,12 @@ def channel_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
-    """Training rows with every channel min-max scaled over the same rows."""
-    return scale.minmax_scale(clean_readings(spark, root))
+    """Training rows with every channel min-max scaled over the same rows.
+
+    Two passes (bounds, then scaling), so both read the written snapshot
+    instead of deduplicating the raw export twice.
+    """
+    return scale.minmax_scale(_training(spark, root))
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
@@ -102,9 +106,7 @@ def select_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _picked(spark: SparkSession, root: str, newest: bool) -> DataFrame:
-    clean = clean_readings(spark, root)
-    bounds = B.collect_bounds(clean)
-    return scale.minmax_scale(pick.pick_reading(clean, newest=newest), bounds)
+    return pick.pick_scaled(clean_readings(spark, root), CHANNELS, newest=newest)
 
 
 def earliest_reading(spark: SparkSession, root: str) -> DataFrame:

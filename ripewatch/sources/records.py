@@ -9,13 +9,14 @@ the new records of a run, never both and never a half-written mix (files only
 become visible when Spark's job commit moves them into place), and no file is
 ever removed.
 
-The attempt selection reads only partition values, so Spark answers it from the
-folder listing and prunes the older attempts' files before scanning data.
+The newest attempt of each key is chosen from the file listing Spark makes when
+it opens the table, so older attempts are never scanned.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
 import threading
 import time
 import uuid
@@ -51,14 +52,30 @@ def write_records(df: DataFrame, table: str, key: str, value: int | str) -> str:
     return path
 
 
+def newest_attempts(spark: SparkSession, table: str, key: str) -> list[str]:
+    """Folders of the newest attempt of every key value, found from the file listing alone."""
+    pattern = re.compile(rf"/{re.escape(key)}=([^/]+)/{ATTEMPT}=(\d+)/")
+    newest: dict[str, int] = {}
+    for f in spark.read.parquet(table).inputFiles():
+        m = pattern.search(f)
+        if m:
+            value, attempt = m.group(1), int(m.group(2))
+            newest[value] = max(newest.get(value, -1), attempt)
+    return [attempt_path(table, key, v, a) for v, a in sorted(newest.items())]
+
+
 def read_records(spark: SparkSession, table: str, key: str) -> DataFrame:
-    """Read a record table, keeping only the newest attempt of each key value."""
-    df = spark.read.option("basePath", table).parquet(table)
-    newest = df.groupBy(key).agg(F.max(ATTEMPT).alias(ATTEMPT))
-    kept = (df.join(newest, [key, ATTEMPT], "left_semi")
-            .select(*[c for c in df.columns if c != ATTEMPT]))
+    """Read a record table, keeping only the newest attempt of each key value.
+
+    The attempts are chosen from the folder listing Spark makes anyway, so
+    superseded attempts are never scanned and no join is needed.
+    """
+    folders = newest_attempts(spark, table, key)
+    if not folders:
+        raise FileNotFoundError(f"no records in {table}")
+    df = spark.read.option("basePath", table).parquet(*folders).drop(ATTEMPT)
     # Partition discovery reads small integer keys back as int; keys are bigint.
-    return kept.withColumn(key, F.col(key).cast("bigint")) if key in NUMERIC_KEYS else kept
+    return df.withColumn(key, F.col(key).cast("bigint")) if key in NUMERIC_KEYS else df
 
 
 # Record-table keys that hold run and batch numbers.
