@@ -61,3 +61,15 @@ def quarantine(snapshot: DataFrame, channels: Sequence[str] = CHANNELS) -> DataF
         snapshot.select(*carried, first_fault(channels).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def quarantine_summary(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Per rejection reason: rejected raw rows and distinct documents among them.
+
+    ``reason`` is ``<channel>:<fault>`` for the first failing channel.  A
+    single aggregation; the distinct count is an exact ``count_distinct``.
+    """
+    rejected = validate_readings(readings, channels)
+    return (rejected.groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_id").alias("documents"))
+            .select("reason", F.col("rows").cast("bigint"), F.col("documents").cast("bigint")))

@@ -45,6 +45,11 @@ def validate_readings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected raw readings and documents per first failing channel and fault."""
+    return S.quarantine_summary(read_table(spark, root, "readings"))
+
+
 def _snapshot(spark: SparkSession, root: str) -> DataFrame:
     return S.snapshot_readings(read_table(spark, root, "readings"))
 
@@ -329,6 +334,16 @@ def stream_reading_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.read_current(spark, table)
 
 
+def compact_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the change feed into the document table, fold its log into a new base, read it back."""
+    from ripewatch.streaming import changes
+    table = changes.DocumentTable(run_folder(spark, "documents"))
+    changes.create(table, _snapshot(spark, root))
+    changes.store_changes(read_table(spark, root, "reading_changes"), table, 0)
+    changes.compact(spark, table, 0)
+    return changes.read_current(spark, table)
+
+
 def stream_score_readings(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
     """Readings scored as they arrive by an archived model (default: the newest)."""
     from ripewatch.streaming import scoring
