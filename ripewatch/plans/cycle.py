@@ -11,8 +11,9 @@ One cycle, given raw readings (and optionally a change feed), does:
 4. fit the scaling + k-means pipeline (MLlib);
 5. save the model with its bounds at the model path, replacing the previous one;
 6. append the model record ``(run_id, filePath, uid)``;
-7. score the earliest reading with the *saved* model and append the status
-   record, with the training row count and WSSSE from the same single pass.
+7. score the earliest reading with the model just saved (the same centres and
+   bounds the saved pipeline holds) and append the status record, with the
+   training row count and WSSSE from the same single pass.
 
 Outputs are record tables keyed by ``run_id`` (see ``sources.records``), so a
 rerun of a run_id replaces that run's records.
@@ -31,7 +32,7 @@ from ripewatch.operators.bounds import collect_bounds
 from ripewatch.operators.changes import apply_changes
 from ripewatch.operators.kmeans import FittedModel, cycle_summary, fit_kmeans
 from ripewatch.operators.snapshot import clean_readings, quarantine, snapshot_readings
-from ripewatch.plans.model_store import load_model, save_model
+from ripewatch.plans.model_store import save_model
 from ripewatch.sources.records import read_records, write_records
 
 # The status text the cycle publishes whatever the cluster.  It is a fixed
@@ -127,7 +128,7 @@ def run_cycle(readings: DataFrame, out_dir: str, model_path: str, run_id: int,
     fitted = fit_kmeans(clean, bounds)
     uid = save_model(spark, fitted, model_path)
     register_model(spark, out.models, run_id, model_path, uid)
-    publish_status(clean, load_model(spark, model_path), out.status, run_id, model_path, messages)
+    publish_status(clean, fitted, out.status, run_id, model_path, messages)
     return read_status(spark, out.status, run_id)
 
 

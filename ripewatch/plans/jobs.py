@@ -243,9 +243,21 @@ def score_readings_saved_model(spark: SparkSession, root: str, uid: str | None =
 
 
 def saved_model_cost(spark: SparkSession, root: str) -> DataFrame:
-    """Every archived model's WSSSE over the training rows, with scored and unscored counts."""
+    """Every archived model's WSSSE over the training rows, with scored and unscored counts.
+
+    Models are scored in chunks of at most ``MAX_LITERAL_MODELS`` per pass over
+    the written training rows (one pass for any archive of ordinary size).
+    """
     saved, centres = _archive(spark, root)
-    return AR.models_cost(_training(spark, root), AR.collect_models(saved, centres))
+    uids = AR.model_uids(saved)
+    clean = _training(spark, root)
+    size = AR.MAX_LITERAL_MODELS
+    parts = [AR.models_cost(clean, AR.collect_models(saved, centres, uids[i:i + size]))
+             for i in range(0, max(len(uids), 1), size)]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
 
 
 def backfill_clusters_asof(spark: SparkSession, root: str) -> DataFrame:
