@@ -55,3 +55,32 @@ def live_documents(latest: DataFrame) -> DataFrame:
 def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The current documents: the snapshot with the change feed merged in."""
     return live_documents(latest_versions(as_versions(snapshot).unionByName(change_versions(changes))))
+
+
+def raw_versions(readings: DataFrame) -> DataFrame:
+    """Raw exported versions, ordered among themselves exactly as the snapshot orders them."""
+    return readings.select(
+        "_id", F.lit(0).alias("rank"), F.lit(None).cast("bigint").alias("change_id"),
+        "ingested_at", "date", *CHANNELS, "device", "firmware", "note",
+        F.lit(False).alias("deleted"))
+
+
+def current_documents(readings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The snapshot of the raw export with the change feed merged in, in one shuffle.
+
+    Equal to ``apply_changes(snapshot_readings(readings), changes)``: the
+    greatest ``(rank, change_id)`` wins, so any event beats every exported
+    version, and among exported versions the snapshot's own order (latest
+    ``ingested_at``, then the tie-break columns) decides.  Deduplicating and
+    merging in the same aggregation saves a full shuffle of the snapshot.
+    """
+    events = change_versions(changes).select(
+        "_id", "rank", "change_id", F.lit(None).cast("timestamp").alias("ingested_at"), "date",
+        *CHANNELS, "device", F.lit(None).cast("string").alias("firmware"),
+        F.lit(None).cast("string").alias("note"), "deleted")
+    order = F.struct("rank", "change_id", "ingested_at", "date", *CHANNELS, "device", "firmware",
+                     "note", "deleted")
+    latest = (raw_versions(readings).unionByName(events).groupBy("_id")
+              .agg(F.max(order).alias("_v")))
+    return (latest.where(~F.col("_v.deleted"))
+            .select("_id", *[F.col("_v")[c].alias(c) for c in DOCUMENT_COLUMNS[1:]]))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripewatch.operators.bounds import collect_bounds
-from ripewatch.operators.changes import apply_changes
+from ripewatch.operators.changes import current_documents
 from ripewatch.operators.kmeans import FittedModel, cycle_summary, fit_kmeans
 from ripewatch.operators.snapshot import clean_readings, quarantine, snapshot_readings
 from ripewatch.plans.model_store import save_model
@@ -105,9 +105,7 @@ def snapshot_table(readings: DataFrame, out: CycleOutputs, run_id: int,
                    changes: DataFrame | None = None) -> DataFrame:
     """Write the run's collection snapshot (with the change feed merged in, if given) and read it back."""
     spark = readings.sparkSession
-    snap = snapshot_readings(readings)
-    if changes is not None:
-        snap = apply_changes(snap, changes)
+    snap = snapshot_readings(readings) if changes is None else current_documents(readings, changes)
     return spark.read.parquet(write_records(snap, out.snapshot, "run_id", int(run_id)))
 
 

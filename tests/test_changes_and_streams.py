@@ -121,3 +121,20 @@ def test_refresh_stream_matches_batch_cycle(spark, scratch):
     refresh.refresh_batch(layout)(spark.createDataFrame([df_rows[3]], READINGS), 2)
     assert ingest.read_history(spark, layout.history).count() == 4
     assert refresh.duplicate_runs(spark, layout).first()[0] == 0
+
+
+def test_one_shuffle_merge_equals_snapshot_then_merge(spark):
+    from ripewatch.operators.changes import current_documents
+    from ripewatch.sources.tables import read_table
+    for folder in ("sf0.001", "odd"):
+        root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+        r, ch = read_table(spark, root, "readings"), read_table(spark, root, "reading_changes")
+        a = apply_changes(snapshot_readings(r), ch)
+        b = current_documents(r, ch)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # Hand-built: an older exported version, a newer one, then events.
+    base = [reading("a", T0, [1.0] * 8, ingested=T0), reading("a", T0, [5.0] * 8,
+                                                              ingested=T0 + dt.timedelta(1))]
+    r = spark.createDataFrame(base + BASE[1:], READINGS)
+    ch = spark.createDataFrame(EVENTS[2:], READING_CHANGES)
+    assert docs(current_documents(r, ch)) == {"a": 5.0, "c": 30.0, "d": 40.0}
