@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ripewatch.operators.archive import ArchivedModel, score_readings
+from ripewatch.operators.kmeans import FittedModel, predict
 
 
 def start_scoring(stream: DataFrame, model: ArchivedModel, out: str, checkpoint: str,
@@ -25,3 +26,17 @@ def start_scoring(stream: DataFrame, model: ArchivedModel, out: str, checkpoint:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time)
     return writer.start()
+
+
+def start_model_scoring(stream: DataFrame, model: FittedModel, out: str, checkpoint: str,
+                        available_now: bool = True, processing_time: str = "1 minute"):
+    """Append ``_id, cluster, sq_dist`` of every arriving reading under a fitted model.
+
+    The same expressions as the batch ``kmeans.predict``, so a batch and a
+    stream of the same rows get the same clusters and distances.
+    """
+    writer = (predict(stream, model).writeStream.format("parquet").option("path", out)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time)
+    return writer.start()

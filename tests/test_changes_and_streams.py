@@ -138,3 +138,22 @@ def test_one_shuffle_merge_equals_snapshot_then_merge(spark):
     r = spark.createDataFrame(base + BASE[1:], READINGS)
     ch = spark.createDataFrame(EVENTS[2:], READING_CHANGES)
     assert docs(current_documents(r, ch)) == {"a": 5.0, "c": 30.0, "d": 40.0}
+
+
+def test_model_scores_batch_and_stream_alike(spark, scratch):
+    from ripewatch.operators import bounds as B
+    from ripewatch.operators import kmeans as KM
+    from ripewatch.operators.snapshot import clean_readings
+    from ripewatch.plans import model_store as MS
+    from ripewatch.streaming.scoring import start_model_scoring
+    rows = [reading(i, d, v) for i, d, v in FOUR]
+    clean = clean_readings(snapshot_readings(spark.createDataFrame(rows, READINGS)))
+    MS.save_model(spark, KM.fit_kmeans(clean, B.collect_bounds(clean)), scratch + "/m")
+    model = MS.load_model(spark, scratch + "/m")
+    extra = [reading("far", T0, [100.0] * 8)]   # outside the training bounds, not clipped
+    landing = _land(spark, rows + extra, READINGS, [[0, 4], [1, 2], [3]])
+    stream = readings_stream(spark, landing + "/*", max_files_per_trigger=1)
+    run_to_end(start_model_scoring(stream, model, scratch + "/scores", scratch + "/ckpt"))
+    streamed = sorted(spark.read.parquet(scratch + "/scores").collect())
+    batch = sorted(KM.predict(spark.createDataFrame(rows + extra, READINGS), model).collect())
+    assert streamed == batch and len(batch) == 5
