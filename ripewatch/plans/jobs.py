@@ -250,7 +250,9 @@ def saved_model_cost(spark: SparkSession, root: str) -> DataFrame:
     """
     saved, centres = _archive(spark, root)
     uids = AR.model_uids(saved)
-    clean = _training(spark, root)
+    # One pass per chunk of models: a single chunk reads the snapshot lazily,
+    # several chunks read it once written.
+    clean = clean_readings(spark, root) if len(uids) <= AR.MAX_LITERAL_MODELS else _training(spark, root)
     size = AR.MAX_LITERAL_MODELS
     parts = [AR.models_cost(clean, AR.collect_models(saved, centres, uids[i:i + size]))
              for i in range(0, max(len(uids), 1), size)]
@@ -267,9 +269,7 @@ def backfill_clusters_asof(spark: SparkSession, root: str) -> DataFrame:
     effective = None
     if saved.count() <= AR.MAX_LITERAL_MODELS:
         effective = [(r["uid"], r["saved_at"]) for r in saved.select("uid", "saved_at").collect()]
-    snap = spark.read.parquet(write_records(_snapshot(spark, root), run_folder(spark, "snapshot"),
-                                            "run_id", STANDALONE_RUN))
-    rows = snap.where(all_valid()).select("_id", "ingested_at", *CHANNELS)
+    rows = _snapshot(spark, root).where(all_valid()).select("_id", "ingested_at", *CHANNELS)
     scores = AR.backfill(rows, prepared, effective)
     path = write_records(scores, run_folder(spark, "backfill"), "run_id", STANDALONE_RUN)
     return spark.read.parquet(path)
