@@ -22,7 +22,7 @@ rerun of a run_id replaces that run's records.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,7 @@ from ripewatch.operators.kmeans import FittedModel, cycle_summary, fit_kmeans
 from ripewatch.operators.snapshot import clean_readings, quarantine, snapshot_readings
 from ripewatch.plans.model_store import save_model
 from ripewatch.sources.records import read_records, write_records
+from ripewatch.sources.schemas import CHANNELS
 
 # The status text the cycle publishes whatever the cluster.  It is a fixed
 # message, not a food-safety verdict.
@@ -111,17 +112,28 @@ def snapshot_table(readings: DataFrame, out: CycleOutputs, run_id: int,
 
 def run_cycle(readings: DataFrame, out_dir: str, model_path: str, run_id: int,
               changes: DataFrame | None = None,
-              messages: Mapping[int, str] | None = None) -> DataFrame:
+              messages: Mapping[int, str] | None = None,
+              channels: Sequence[str] = CHANNELS,
+              on_invalid: str = "skip") -> DataFrame:
     """Run one refresh cycle and return its published status row read back.
 
     Columns: ``type, msg, _id, date, cluster, training_rows, wssse``.
+    ``on_invalid="skip"`` quarantines documents with an invalid channel and
+    trains on the rest; ``"error"`` fails the cycle when there is any.
     """
+    if on_invalid not in ("skip", "error"):
+        raise ValueError(f"on_invalid must be 'skip' or 'error', not {on_invalid!r}")
     spark = readings.sparkSession
     out = CycleOutputs(out_dir)
     snapshot = snapshot_table(readings, out, run_id, changes)
-    write_records(quarantine(snapshot), out.quarantine, "run_id", int(run_id))
-    clean = clean_readings(snapshot)
-    bounds = collect_bounds(clean)
+    rejected = spark.read.parquet(
+        write_records(quarantine(snapshot, channels), out.quarantine, "run_id", int(run_id)))
+    if on_invalid == "error":
+        first = rejected.select("_id", "reason").limit(1).collect()
+        if first:
+            raise ValueError(f"invalid reading {first[0]['_id']!r} ({first[0]['reason']})")
+    clean = clean_readings(snapshot, channels)
+    bounds = collect_bounds(clean, channels)
     bounds.check()
     fitted = fit_kmeans(clean, bounds)
     uid = save_model(spark, fitted, model_path)

@@ -183,3 +183,15 @@ def test_cost_equals_independent_sum_on_real_rows(spark):
         total += min(d)
     assert math.isclose(KM.cost(clean, model).first()["wssse"], total, rel_tol=1e-9)
     assert all(0.0 <= v <= 1.0 for c in model.centres for v in c)
+
+
+def test_on_invalid_error_and_channel_subset(spark, scratch):
+    bad = [reading("bad", minutes(50), [1.0] * 7 + [float("inf")])]
+    with pytest.raises(ValueError, match="bad"):
+        C.run_cycle(readings_df(spark, extra=bad), scratch + "/o1", scratch + "/m1", 1,
+                    on_invalid="error")
+    # Clustering on two channels only: the missing NO2 of reading x no longer matters.
+    extra = [reading("x", minutes(60), [14.0] * 7 + [None])]
+    row = C.run_cycle(readings_df(spark, extra=extra), scratch + "/o2", scratch + "/m2", 1,
+                      channels=["C2H5OH", "C3H8"]).first()
+    assert row["training_rows"] == 5 and row["_id"] == "r3"
