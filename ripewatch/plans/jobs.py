@@ -11,21 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripewatch.functions.validity import all_valid
 from ripewatch.operators import archive as AR
 from ripewatch.operators import bounds as B
-from ripewatch.operators import registry as RG
 from ripewatch.operators import kmeans as KM
 from ripewatch.operators import pick, scale
+from ripewatch.operators import registry as RG
 from ripewatch.operators import snapshot as S
 from ripewatch.operators.changes import apply_changes
 from ripewatch.plans import cycle as C
 from ripewatch.plans import model_store as MS
 from ripewatch.plans.workspace import run_folder
-from ripewatch.functions.validity import all_valid
 from ripewatch.sources import collection
-from ripewatch.sources.schemas import CHANNELS
 from ripewatch.sources.records import read_records, write_records
+from ripewatch.sources.schemas import CHANNELS, TABLES
 from ripewatch.sources.tables import read_table, table_path
+from ripewatch.streaming import changes, ingest, refresh, scoring
+from ripewatch.streaming.sources import file_stream, run_to_end
 
 # A run number for jobs run on their own, outside a scheduled refresh.
 STANDALONE_RUN = 1
@@ -312,15 +314,11 @@ def registry_consistency(spark: SparkSession, root: str) -> DataFrame:
 # file-name filter; any file later added under that name pattern is picked up.
 
 def _table_stream(spark: SparkSession, root: str, name: str, **kw) -> DataFrame:
-    from ripewatch.streaming.sources import file_stream
-    from ripewatch.sources.schemas import TABLES
     return file_stream(spark, root, TABLES[name], file_glob=f"{name}.parquet", **kw)
 
 
 def ingest_readings_stream(spark: SparkSession, root: str) -> DataFrame:
     """Readings appended from a stream to a history table, each row once, with its batch id."""
-    from ripewatch.streaming import ingest
-    from ripewatch.streaming.sources import run_to_end
     out = run_folder(spark, "ingest")
     history, checkpoint = out + "/history", out + "/checkpoint"
     run_to_end(ingest.start_ingest(_table_stream(spark, root, "readings"), history, checkpoint))
@@ -329,8 +327,6 @@ def ingest_readings_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming refresh over the readings; the status row of the last published batch."""
-    from ripewatch.streaming import refresh
-    from ripewatch.streaming.sources import run_to_end
     layout = refresh.RefreshLayout(run_folder(spark, "refresh"))
     run_to_end(refresh.start_refresh(_table_stream(spark, root, "readings"), layout))
     return refresh.latest_status(spark, layout)
@@ -338,8 +334,6 @@ def refresh_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_reading_changes(spark: SparkSession, root: str) -> DataFrame:
     """The change feed applied as a stream to the collection snapshot; the final documents."""
-    from ripewatch.streaming import changes
-    from ripewatch.streaming.sources import run_to_end
     table = changes.DocumentTable(run_folder(spark, "documents"))
     changes.create(table, _snapshot(spark, root))
     run_to_end(changes.start_change_stream(_table_stream(spark, root, "reading_changes"), table))
@@ -348,7 +342,6 @@ def stream_reading_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_documents(spark: SparkSession, root: str) -> DataFrame:
     """Merge the change feed into the document table, fold its log into a new base, read it back."""
-    from ripewatch.streaming import changes
     table = changes.DocumentTable(run_folder(spark, "documents"))
     changes.create(table, _snapshot(spark, root))
     changes.store_changes(read_table(spark, root, "reading_changes"), table, 0)
@@ -358,8 +351,6 @@ def compact_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_score_readings(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
     """Readings scored as they arrive by an archived model (default: the newest)."""
-    from ripewatch.streaming import scoring
-    from ripewatch.streaming.sources import run_to_end
     saved, centres = _archive(spark, root)
     uid = uid or AR.default_uid(saved)
     models = AR.collect_models(saved, centres, [uid] if uid else [])
