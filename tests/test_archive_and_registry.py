@@ -31,6 +31,8 @@ def test_asof_matches_brute_force(spark):
     right = [(rnd.choice(keys), at(rnd.randint(0, 200)), rnd.randint(0, 3), f"u{rnd.randint(0, 5)}")
              for _ in range(150)]
     left = [(rnd.choice(keys), at(rnd.randint(0, 220)), i) for i in range(300)]
+    left += [("hot", None, 300), ("p1", None, 301)]   # rows without a time never match
+    right += [("hot", None, 9, "u9")]
     left += left[:20]  # repeated rows keep their multiplicity
     rdf = spark.createDataFrame(right, "k string, t timestamp, run long, uid string")
     ldf = spark.createDataFrame(left, "k string, t timestamp, i long")
@@ -39,7 +41,8 @@ def test_asof_matches_brute_force(spark):
                  for r in got.collect())
     want = []
     for k, t, i in left:
-        cands = [(rt, run, uid) for rk, rt, run, uid in right if k is not None and rk == k and rt <= t]
+        cands = [(rt, run, uid) for rk, rt, run, uid in right
+                 if k is not None and t is not None and rt is not None and rk == k and rt <= t]
         best = max(cands) if cands else None
         want.append((i, None if best is None else (best[1], best[2])))
     assert got == sorted(want)
@@ -205,3 +208,14 @@ def test_json_export_unwraps(spark, scratch):
     assert a["C2H5OH"] == 1.5 and math.isnan(a["C3H8"]) and a["C4H10"] == math.inf
     assert a["CH4"] == -math.inf and a["CO"] == 2.0 and a["H2"] is None and a["NO2"] == 65535.0
     assert rows["def"]["date"] is None and rows["def"]["C2H5OH"] == 0.001
+
+
+def test_live_collection_reader_declares_its_schema(spark, scratch):
+    from ripewatch.sources.collection import load_live_collection
+    # No document database here: a Parquet folder stands in for the connector's source,
+    # reached through the same options-and-format path.
+    source = read_table(spark, os.path.join(DATA, "sf0.001"), "readings")
+    source.write.parquet(scratch + "/coll")
+    df = load_live_collection(spark, "db-uri-for-test", "freshness", "rawData", fmt="parquet",
+                              path=scratch + "/coll")
+    assert df.columns == ["_id", "date", *CHANNELS] and df.count() == source.count()
