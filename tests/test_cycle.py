@@ -195,3 +195,14 @@ def test_on_invalid_error_and_channel_subset(spark, scratch):
     row = C.run_cycle(readings_df(spark, extra=extra), scratch + "/o2", scratch + "/m2", 1,
                       channels=["C2H5OH", "C3H8"]).first()
     assert row["training_rows"] == 5 and row["_id"] == "r3"
+
+
+def test_command_line_cycle(spark, scratch):
+    import os
+    from ripewatch.__main__ import main
+    readings_df(spark).write.parquet(scratch + "/src")
+    assert main(["cycle", "--source", scratch + "/src", "--out", scratch + "/out",
+                 "--model", scratch + "/model", "--run-id", "5"]) == 0
+    status = read_records(spark, scratch + "/out/status", "run_id").collect()
+    assert [(r["run_id"], r["_id"], r["cluster"]) for r in status] == [(5, "r3", 1)]
+    assert os.path.isdir(scratch + "/model/versions")
