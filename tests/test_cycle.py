@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from ripewatch.operators import bounds as B
 from ripewatch.operators import kmeans as KM
