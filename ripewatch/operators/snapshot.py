@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripewatch.functions.validity import all_valid, first_fault
@@ -73,3 +73,27 @@ def quarantine_summary(readings: DataFrame, channels: Sequence[str] = CHANNELS)
     return (rejected.groupBy("reason")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_id").alias("documents"))
             .select("reason", F.col("rows").cast("bigint"), F.col("documents").cast("bigint")))
+
+
+def device_key() -> Column:
+    """The box id as reported, trimmed and lower-cased (exports vary in case and spacing)."""
+    return F.lower(F.trim(F.col("device")))
+
+
+def device_health(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Per sensor box: raw readings, distinct documents, rejected readings and time range.
+
+    Box ids are normalized (trimmed, lower case); readings without a box form
+    one group with a null ``device``.  One aggregation with a map-side partial
+    step, so a box holding a large share of all readings costs one row per task
+    in the shuffle; the distinct count is exact.
+    """
+    rejected = F.when(first_fault(channels).isNotNull(), F.lit(1))
+    return (readings.groupBy(device_key().alias("device"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count_distinct("_id").alias("documents"),
+                 F.count(rejected).alias("rejected"),
+                 F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                 F.max("ingested_at").alias("last_ingested_at"))
+            .select("device", *[F.col(c).cast("bigint") for c in ("readings", "documents", "rejected")],
+                    "first_date", "last_date", "last_ingested_at"))

@@ -52,6 +52,11 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     return S.quarantine_summary(read_table(spark, root, "readings"))
 
 
+def device_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor box: readings, documents, rejected readings and reading-time range."""
+    return S.device_health(read_table(spark, root, "readings"))
+
+
 def _snapshot(spark: SparkSession, root: str) -> DataFrame:
     return S.snapshot_readings(read_table(spark, root, "readings"))
 
