@@ -3,15 +3,27 @@
 Each micro-batch is written as the records of its batch id; a batch replayed
 after a failure writes a newer attempt of the same batch id, which replaces the
 earlier one for every reader.  Late and invalid rows are kept.
+
+A long-running stream leaves one folder per batch.  ``compact_history`` folds
+all batches up to a given one into a single compacted version (rows keep their
+``batch_id``), and readers take that version plus the batches after it, so the
+number of folders a reader lists stays small.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ripewatch.sources.records import read_records, write_records
 
 BATCH = "batch_id"
+UPTO = "upto"
+
+
+def compacted_path(history: str) -> str:
+    return history.rstrip("/") + "-compacted"
 
 
 def store_batch(batch: DataFrame, history: str, batch_id: int) -> bool:
@@ -32,6 +44,33 @@ def start_ingest(stream: DataFrame, history: str, checkpoint: str, available_now
     return writer.start()
 
 
+def _compacted(spark: SparkSession, history: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted version and the last batch it holds (-1 when there is none)."""
+    try:
+        versions = read_records(spark, compacted_path(history), UPTO)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None, -1
+    upto = versions.agg(F.max(UPTO)).first()[0]
+    return versions.where(F.col(UPTO) == F.lit(upto)).drop(UPTO), int(upto)
+
+
 def read_history(spark: SparkSession, history: str) -> DataFrame:
     """The history: every stored row once, with the ``batch_id`` that stored it."""
-    return read_records(spark, history, BATCH)
+    base, upto = _compacted(spark, history)
+    batches = read_records(spark, history, BATCH)
+    if base is None:
+        return batches
+    return base.unionByName(batches.where(F.col(BATCH) > F.lit(upto)))
+
+
+def compact_history(spark: SparkSession, history: str, through_batch: int) -> None:
+    """Fold every stored batch up to ``through_batch`` into one compacted version.
+
+    Rows and their ``batch_id`` are unchanged; a batch stored later with a
+    smaller id than ``through_batch`` would be hidden, so compact only batches
+    the stream has committed.
+    """
+    rows = read_history(spark, history).where(F.col(BATCH) <= F.lit(int(through_batch)))
+    write_records(rows, compacted_path(history), UPTO, int(through_batch))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ripewatch.operators.bounds import CannotFit
 from ripewatch.plans.cycle import CYCLE_COLUMNS, CycleOutputs, run_cycle
 from ripewatch.sources.records import read_records
-from ripewatch.streaming.ingest import read_history, store_batch
+from ripewatch.streaming.ingest import compact_history, read_history, store_batch
 
 
 class RefreshLayout:
@@ -50,11 +50,19 @@ def refit(spark: SparkSession, layout: RefreshLayout, batch_id: int) -> bool:
     return True
 
 
-def refresh_batch(layout: RefreshLayout):
-    """The per-micro-batch function: store the batch, then refit on all history."""
+def refresh_batch(layout: RefreshLayout, compact_every: int = 100):
+    """The per-micro-batch function: store the batch, then refit on all history.
+
+    Every ``compact_every`` batches the history before the current batch is
+    compacted, so each refit lists a bounded number of folders.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
-        if store_batch(batch, layout.history, batch_id):
-            refit(batch.sparkSession, layout, batch_id)
+        if not store_batch(batch, layout.history, batch_id):
+            return
+        spark = batch.sparkSession
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_history(spark, layout.history, batch_id - 1)
+        refit(spark, layout, batch_id)
     return process
 
 

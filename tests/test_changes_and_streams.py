@@ -156,3 +156,30 @@ def test_model_scores_batch_and_stream_alike(spark, scratch):
     streamed = sorted(spark.read.parquet(scratch + "/scores").collect())
     batch = sorted(KM.predict(spark.createDataFrame(rows + extra, READINGS), model).collect())
     assert streamed == batch and len(batch) == 5
+
+
+def test_history_compaction_keeps_every_row(spark, scratch):
+    rows = [reading(f"h{i}", T0 + dt.timedelta(minutes=i), [float(i)] * 8) for i in range(6)]
+    history = scratch + "/history"
+    for b in range(3):
+        ingest.store_batch(spark.createDataFrame(rows[2 * b:2 * b + 2], READINGS), history, b)
+    before = sorted(ingest.read_history(spark, history).collect())
+    ingest.compact_history(spark, history, 1)
+    assert sorted(ingest.read_history(spark, history).collect()) == before
+    # A later compaction, and a replayed batch after the compacted range, still read the same.
+    ingest.compact_history(spark, history, 2)
+    ingest.store_batch(spark.createDataFrame(rows[4:6], READINGS), history, 2)
+    assert sorted(ingest.read_history(spark, history).collect()) == before
+    ingest.store_batch(spark.createDataFrame(rows[:1], READINGS), history, 3)
+    assert ingest.read_history(spark, history).count() == 7
+
+
+def test_refresh_with_compaction_equals_without(spark, scratch):
+    df_rows = [reading(i, d, v) for i, d, v in FOUR]
+    landing = _land(spark, df_rows, READINGS, [[0], [1, 2], [3]])
+    layout = refresh.RefreshLayout(scratch + "/refresh")
+    stream = readings_stream(spark, landing + "/*", max_files_per_trigger=1)
+    run_to_end(refresh.start_refresh(stream, layout, process=refresh.refresh_batch(layout, 1)))
+    final = refresh.latest_status(spark, layout).first()
+    assert (final["_id"], final["training_rows"], final["cluster"]) == ("r3", 4, 1)
+    assert ingest.read_history(spark, layout.history).count() == 4
