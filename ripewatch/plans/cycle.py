@@ -50,24 +50,25 @@ class CycleOutputs:
 
     root: str
 
-    def _t(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Location of table or model ``name`` in this folder."""
         return posixpath.join(self.root.rstrip("/"), name)
 
     @property
     def snapshot(self) -> str:
-        return self._t("snapshot")
+        return self.path("snapshot")
 
     @property
     def quarantine(self) -> str:
-        return self._t("quarantine")
+        return self.path("quarantine")
 
     @property
     def models(self) -> str:
-        return self._t("models")
+        return self.path("models")
 
     @property
     def status(self) -> str:
-        return self._t("status")
+        return self.path("status")
 
 
 def message_column(cluster: Column, messages: Mapping[int, str] | None = None) -> Column:

@@ -182,7 +182,7 @@ def register_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit, save and register the model; return the run's models-table row read back."""
     _, model = _fit(spark, root)
     out = C.CycleOutputs(run_folder(spark, "cycle"))
-    path = out._t("model")
+    path = out.path("model")
     uid = MS.save_model(spark, model, path)
     C.register_model(spark, out.models, STANDALONE_RUN, path, uid)
     return read_records(spark, out.models, "run_id").select("run_id", "filePath", "uid")
@@ -191,7 +191,7 @@ def register_model(spark: SparkSession, root: str) -> DataFrame:
 def _publish(spark: SparkSession, root: str, messages=None) -> DataFrame:
     clean, model = _fit(spark, root)
     out = C.CycleOutputs(run_folder(spark, "cycle"))
-    path = out._t("model")
+    path = out.path("model")
     uid = MS.save_model(spark, model, path)
     C.register_model(spark, out.models, STANDALONE_RUN, path, uid)
     C.publish_status(clean, MS.load_model(spark, path), out.status, STANDALONE_RUN, path, messages)
