@@ -219,3 +219,15 @@ def test_live_collection_reader_declares_its_schema(spark, scratch):
     df = load_live_collection(spark, "db-uri-for-test", "freshness", "rawData", fmt="parquet",
                               path=scratch + "/coll")
     assert df.columns == ["_id", "date", *CHANNELS] and df.count() == source.count()
+
+
+def test_cost_in_chunks_matches_statement(spark, monkeypatch):
+    from ripewatch.plans import jobs
+    from ripewatch.plans import sql as statements
+    from tests.compare import assert_same
+    monkeypatch.setattr(AR, "MAX_LITERAL_MODELS", 7)   # 40 archived models -> 6 chunks
+    root = os.path.join(DATA, "sf0.001")
+    assert_same(jobs.saved_model_cost(spark, root), root, statements.statement("saved_model_cost"))
+    # Beyond the limit the backfill takes the as-of path; the result is the same.
+    assert_same(jobs.backfill_clusters_asof(spark, root), root,
+                statements.statement("backfill_clusters_asof"))
