@@ -249,6 +249,20 @@ def score_readings_saved_model(spark: SparkSession, root: str, uid: str | None =
     return AR.score_readings(clean, models[0])
 
 
+def device_drift(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
+    """Per box and day, the share of training readings outside the box's usual cluster.
+
+    Readings are scored by one archived model (default: the newest) with its own bounds.
+    """
+    saved, centres = _archive(spark, root)
+    uid = uid or AR.default_uid(saved)
+    models = AR.collect_models(saved, centres, [uid] if uid else [])
+    snap = _snapshot(spark, root).where(all_valid())
+    boxed = snap.withColumn("device", S.device_key())
+    model = models[0] if models else AR.ArchivedModel(uid or "", (), (), (), ())
+    return AR.device_drift(AR.score_readings(boxed, model, keep=("device", "date")))
+
+
 def saved_model_cost(spark: SparkSession, root: str) -> DataFrame:
     """Every archived model's WSSSE over the training rows, with scored and unscored counts.
 
