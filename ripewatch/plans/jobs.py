@@ -15,6 +15,7 @@ from ripewatch.functions.validity import all_valid
 from ripewatch.operators import archive as AR
 from ripewatch.operators import bounds as B
 from ripewatch.operators import kmeans as KM
+from ripewatch.operators import lateness as LT
 from ripewatch.operators import pick, scale
 from ripewatch.operators import registry as RG
 from ripewatch.operators import snapshot as S
@@ -317,6 +318,13 @@ def status_model_lookup(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "model_log"))
 
 
+def late_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Per refresh run, the readings taken before its first post but exported after it."""
+    return LT.late_readings(read_table(spark, root, "readings"),
+                            read_table(spark, root, "model_log"),
+                            read_table(spark, root, "status_log"))
+
+
 def cycle_log(spark: SparkSession, root: str) -> DataFrame:
     """One line per refresh cycle: registration and status outcome."""
     return RG.cycle_log(read_table(spark, root, "model_log"), read_table(spark, root, "status_log"))
