@@ -231,3 +231,36 @@ def test_cost_in_chunks_matches_statement(spark, monkeypatch):
     # Beyond the limit the backfill takes the as-of path; the result is the same.
     assert_same(jobs.backfill_clusters_asof(spark, root), root,
                 statements.statement("backfill_clusters_asof"))
+
+
+def test_late_readings_against_brute_force(spark):
+    from ripewatch.operators.lateness import late_readings
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 3, 1)
+
+    def t(minutes):
+        return base + dt.timedelta(minutes=minutes)
+
+    cuts = [t(30), t(31), t(59), t(60), t(200)]          # several runs in one hour
+    ml = [(i, "p", "u", c, 200) for i, c in enumerate(cuts)]
+    sl = [(0, "p", "m", t(10), 200)]                      # run 0 posted its status first
+    rows = []
+    for k in range(300):
+        date = None if k % 37 == 0 else t(rnd.randint(0, 240))
+        ing = t(rnd.randint(0, 260))                      # sometimes before date: clock ahead
+        if k % 11 == 0 and date is not None:
+            ing = cuts[k % len(cuts)]                     # exactly at a cutoff
+        if k % 13 == 0:
+            date = cuts[k % len(cuts)]
+        rows.append((f"r{k}", date, *[1.0] * 8, "bx", ing, "fw", None))
+    from ripewatch.sources.schemas import READINGS
+    got = {r["run_id"]: (r["taken_before"], r["missed"]) for r in late_readings(
+        spark.createDataFrame(rows, READINGS), spark.createDataFrame(ml, MODEL_LOG),
+        spark.createDataFrame(sl, STATUS_LOG)).collect()}
+    first = {i: c for i, _, _, c, _ in ml}
+    first[0] = min(first[0], t(10))
+    want = {}
+    for run, cut in first.items():
+        taken = [r for r in rows if r[1] is not None and r[1] <= cut]
+        want[run] = (len(taken), sum(1 for r in taken if r[11] > cut))
+    assert got == want
