@@ -27,11 +27,13 @@ def compacted_path(history: str) -> str:
 
 
 def store_batch(batch: DataFrame, history: str, batch_id: int) -> bool:
-    """Write one micro-batch into ``history``; False (and nothing written) when it is empty."""
-    if batch.isEmpty():
-        return False
-    write_records(batch, history, BATCH, int(batch_id))
-    return True
+    """Write one micro-batch into ``history``; False when it held no rows.
+
+    The batch is computed once, by the write; whether it held rows is read
+    back from the written files' footers.
+    """
+    path = write_records(batch, history, BATCH, int(batch_id))
+    return batch.sparkSession.read.parquet(path).count() > 0
 
 
 def start_ingest(stream: DataFrame, history: str, checkpoint: str, available_now: bool = True,
