@@ -73,3 +73,42 @@ def test_validation_partitions_the_rows(spark, rows):
                 want.append((r[0], f"{c}:{fault}"))
                 break
     assert got == sorted(want)
+
+
+ops = st.sampled_from(["insert", "update", "replace", "delete", "unknown"])
+events = st.lists(st.tuples(st.integers(0, 12), ops, st.sampled_from(["x", "y", "z", "w"]),
+                            st.sampled_from([0.0, 1.0, 2.5])), max_size=20)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(row, min_size=0, max_size=12), events)
+def test_change_merge_matches_replay(spark, rows, evs):
+    from ripewatch.operators.changes import apply_changes, current_documents
+    from ripewatch.sources.schemas import READING_CHANGES
+    # One event per change_id; a repeated id is a redelivered copy of the same event.
+    by_id = {}
+    for cid, op, _id, v in evs:
+        by_id.setdefault(cid, (cid, op, _id, v))
+    feed = []
+    for cid, op, _id, v in by_id.values():
+        vals = [None] * 8 if op == "delete" else [v] * 8
+        feed.append((cid, op, _id, T0, None if op == "delete" else T0, *vals, "bx"))
+    feed = feed + feed[:3]
+    state = {i: r[2] for i, r in brute_snapshot(rows).items()}        # _id -> C2H5OH
+    for cid, op, _id, v in sorted(by_id.values()):
+        if op == "delete":
+            state.pop(_id, None)
+        elif op != "unknown":
+            state[_id] = v
+    readings = spark.createDataFrame(rows, READINGS)
+    changes = spark.createDataFrame(feed, READING_CHANGES)
+
+    def as_dict(df):
+        return {r["_id"]: r["C2H5OH"] for r in df.collect()}
+
+    for got in (as_dict(apply_changes(snapshot_readings(readings), changes)),
+                as_dict(current_documents(readings, changes))):
+        assert set(got) == set(state)
+        for k, v in state.items():
+            assert (got[k] is None and v is None) or got[k] == v or (
+                isinstance(v, float) and math.isnan(v) and math.isnan(got[k]))
