@@ -5,18 +5,21 @@ stream history) must be replaceable per run: rerunning run 7 replaces run 7's
 records and adds nothing.  Instead of deleting earlier files, every write goes
 to a fresh folder ``<table>/<key>=<value>/attempt=<n>`` and readers keep, per
 key value, only the newest attempt.  Readers therefore see either the old or
-the new records of a run, never both and never a half-written mix (files only
-become visible when Spark's job commit moves them into place), and no file is
-ever removed.
-
-The newest attempt of each key is chosen from the file listing Spark makes when
-it opens the table, so older attempts are never scanned.
+the new records of a run, never both and never a half-written mix, and no file
+is ever removed.
+
+An attempt becomes visible only once committed: after its data write has
+finished, an empty marker file ``<value>@<attempt>`` is created in the table's
+``_commits`` folder (hidden, so table scans skip it).  Readers take the newest
+committed attempt of each key from that folder's listing, so a write
+interrupted at any point -- even in the middle of Spark's job commit -- is
+never read, and older attempts are never scanned.  Markers go through the
+Hadoop file system Spark writes with, so they cost no Spark job.
 """
 
 from __future__ import annotations
 
 import posixpath
-import re
 import threading
 import time
 import uuid
@@ -42,25 +45,46 @@ def attempt_path(table: str, key: str, value: int | str, attempt: int) -> str:
     return posixpath.join(table.rstrip("/"), f"{key}={value}", f"{ATTEMPT}={attempt}")
 
 
+COMMITS = "_commits"
+
+
+def commits_path(table: str) -> str:
+    return posixpath.join(table.rstrip("/"), COMMITS)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    """Hadoop file system of ``path`` (the one Spark itself writes through) and the path object."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
 def write_records(df: DataFrame, table: str, key: str, value: int | str) -> str:
     """Write ``df`` as the records of ``key = value``, replacing earlier attempts.
 
     Returns the folder written.  Fails on write errors; nothing is deleted.
+    The commit is an empty marker file named ``<value>@<attempt>`` created
+    after the data write has finished.
     """
-    path = attempt_path(table, key, value, new_attempt())
+    spark = df.sparkSession
+    attempt = new_attempt()
+    path = attempt_path(table, key, value, attempt)
     df.write.mode("errorifexists").parquet(path)
+    fs, marker = _filesystem(spark, posixpath.join(commits_path(table), f"{value}@{attempt}"))
+    if not fs.createNewFile(marker):
+        raise OSError(f"could not commit {path}")
     return path
 
 
 def newest_attempts(spark: SparkSession, table: str, key: str) -> list[str]:
-    """Folders of the newest attempt of every key value, found from the file listing alone."""
-    pattern = re.compile(rf"/{re.escape(key)}=([^/]+)/{ATTEMPT}=(\d+)/")
+    """Folders of the newest committed attempt of every key value, from the commit markers."""
+    fs, folder = _filesystem(spark, commits_path(table))
+    if not fs.exists(folder):
+        return []
     newest: dict[str, int] = {}
-    for f in spark.read.parquet(table).inputFiles():
-        m = pattern.search(f)
-        if m:
-            value, attempt = m.group(1), int(m.group(2))
-            newest[value] = max(newest.get(value, -1), attempt)
+    for status in fs.listStatus(folder):
+        value, _, attempt = status.getPath().getName().rpartition("@")
+        if value and attempt.isdigit():
+            newest[value] = max(newest.get(value, -1), int(attempt))
     return [attempt_path(table, key, v, a) for v, a in sorted(newest.items())]
 
 

@@ -12,7 +12,6 @@ number of folders a reader lists stays small.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +49,7 @@ def _compacted(spark: SparkSession, history: str) -> tuple[DataFrame | None, int
     """The newest compacted version and the last batch it holds (-1 when there is none)."""
     try:
         versions = read_records(spark, compacted_path(history), UPTO)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    except FileNotFoundError:
         return None, -1
     upto = versions.agg(F.max(UPTO)).first()[0]
     return versions.where(F.col(UPTO) == F.lit(upto)).drop(UPTO), int(upto)
