@@ -183,3 +183,20 @@ def test_refresh_with_compaction_equals_without(spark, scratch):
     final = refresh.latest_status(spark, layout).first()
     assert (final["_id"], final["training_rows"], final["cluster"]) == ("r3", 4, 1)
     assert ingest.read_history(spark, layout.history).count() == 4
+
+
+def test_archived_model_stream_scoring_any_split(spark, scratch):
+    from ripewatch.operators import archive as AR
+    from ripewatch.sources.tables import read_table
+    from ripewatch.streaming.scoring import start_scoring
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    saved, centres = read_table(spark, root, "saved_models"), read_table(spark, root, "model_centres")
+    model = AR.collect_models(saved, centres, [AR.default_uid(saved)])[0]
+    raw = read_table(spark, root, "readings")
+    raw.repartition(4).write.parquet(scratch + "/landing")         # four files, four batches
+    stream = readings_stream(spark, scratch + "/landing", max_files_per_trigger=1)
+    run_to_end(start_scoring(stream, model, scratch + "/scores", scratch + "/ckpt"))
+    streamed = spark.read.parquet(scratch + "/scores")
+    batch = AR.score_readings(raw, model, keep=("_id", "ingested_at"), require_valid=True)
+    assert streamed.count() == raw.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
