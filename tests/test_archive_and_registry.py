@@ -36,16 +36,20 @@ def test_asof_matches_brute_force(spark):
     left += left[:20]  # repeated rows keep their multiplicity
     rdf = spark.createDataFrame(right, "k string, t timestamp, run long, uid string")
     ldf = spark.createDataFrame(left, "k string, t timestamp, i long")
-    got = asof_latest(ldf, rdf, "k", "k", "t", "t", ["run", "uid"], bucket_seconds=6 * 3600)
-    got = sorted((r["i"], None if r["match"] is None else (r["match"]["run"], r["match"]["uid"]))
-                 for r in got.collect())
+    def run(**kw):
+        out = asof_latest(ldf, rdf, "k", "k", "t", "t", ["run", "uid"], **kw)
+        return sorted((r["i"], None if r["match"] is None else (r["match"]["run"], r["match"]["uid"]))
+                      for r in out.collect())
     want = []
     for k, t, i in left:
         cands = [(rt, run, uid) for rk, rt, run, uid in right
                  if k is not None and t is not None and rt is not None and rk == k and rt <= t]
         best = max(cands) if cands else None
         want.append((i, None if best is None else (best[1], best[2])))
-    assert got == sorted(want)
+    # Fixed buckets, and adaptive ones small enough that every key spans many buckets.
+    assert run(bucket_seconds=6 * 3600) == sorted(want)
+    assert run(instants_per_bucket=5) == sorted(want)
+    assert run() == sorted(want)
 
 
 MODEL_ROWS = [
