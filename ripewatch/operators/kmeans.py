@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ripewatch.functions.geometry import nearest
+from ripewatch.functions.validity import all_valid
 from ripewatch.operators.bounds import Bounds
 from ripewatch.operators.pick import earliest_key
 from ripewatch.operators.scale import scaled_columns
@@ -103,8 +104,12 @@ def fit_kmeans(clean: DataFrame, bounds: Bounds, k: int = K, seed: int = SEED,
 
 
 def nearest_centre(model: FittedModel) -> Column:
-    """Struct ``(sq_dist, cluster)`` for a raw reading, scaled with the model's own bounds."""
-    return nearest(scaled_columns(model.bounds), model.centres)
+    """Struct ``(sq_dist, cluster)`` for a raw reading, scaled with the model's own bounds.
+
+    Null when a channel is null, NaN or infinite.
+    """
+    return F.when(all_valid(model.bounds.channels),
+                  nearest(scaled_columns(model.bounds), model.centres))
 
 
 def centre_rows(spark: SparkSession, model: FittedModel) -> DataFrame:

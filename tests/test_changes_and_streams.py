@@ -149,13 +149,15 @@ def test_model_scores_batch_and_stream_alike(spark, scratch):
     clean = clean_readings(snapshot_readings(spark.createDataFrame(rows, READINGS)))
     MS.save_model(spark, KM.fit_kmeans(clean, B.collect_bounds(clean)), scratch + "/m")
     model = MS.load_model(spark, scratch + "/m")
-    extra = [reading("far", T0, [100.0] * 8)]   # outside the training bounds, not clipped
-    landing = _land(spark, rows + extra, READINGS, [[0, 4], [1, 2], [3]])
+    extra = [reading("far", T0, [100.0] * 8),     # outside the training bounds, not clipped
+             reading("nan", T0, [float("nan")] + [1.0] * 7)]
+    landing = _land(spark, rows + extra, READINGS, [[0, 4], [1, 2], [3, 5]])
     stream = readings_stream(spark, landing + "/*", max_files_per_trigger=1)
     run_to_end(start_model_scoring(stream, model, scratch + "/scores", scratch + "/ckpt"))
     streamed = sorted(spark.read.parquet(scratch + "/scores").collect())
     batch = sorted(KM.predict(spark.createDataFrame(rows + extra, READINGS), model).collect())
-    assert streamed == batch and len(batch) == 5
+    assert streamed == batch and len(batch) == 6
+    assert [r["cluster"] for r in batch if r["_id"] == "nan"] == [None]
 
 
 def test_history_compaction_keeps_every_row(spark, scratch):
