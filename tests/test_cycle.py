@@ -205,3 +205,18 @@ def test_command_line_cycle(spark, scratch):
     status = read_records(spark, scratch + "/out/status", "run_id").collect()
     assert [(r["run_id"], r["_id"], r["cluster"]) for r in status] == [(5, "r3", 1)]
     assert os.path.isdir(scratch + "/model/versions")
+
+
+def test_failed_save_raises_and_keeps_the_previous_model(spark, scratch, monkeypatch):
+    clean = clean_of(readings_df(spark))
+    first = KM.fit_kmeans(clean, B.collect_bounds(clean))
+    MS.save_model(spark, first, scratch + "/m")
+    second = KM.fit_kmeans(clean, B.collect_bounds(clean), k=3)
+
+    def broken_writer():
+        raise OSError("disk full")   # a write error, made up for the test
+
+    monkeypatch.setattr(second.pipeline, "write", broken_writer)
+    with pytest.raises(OSError, match="disk full"):
+        MS.save_model(spark, second, scratch + "/m")
+    assert MS.load_model(spark, scratch + "/m").uid == first.uid
