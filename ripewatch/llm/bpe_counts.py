@@ -12,11 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 400_000
-MEMO_WORD_CHARS = 64
-
-# str.split() also cuts at these four, which tokenizers treat as symbols.
-_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+from ripewatch.llm.word_memo import WordMemo, drops_spaces, split_words
 
 
 class Merges:
@@ -64,19 +60,23 @@ class Merges:
         return left
 
 
-def _keep(memo: dict[str, int], key: str, value: int) -> None:
-    if len(key) <= MEMO_WORD_CHARS:
-        if len(memo) >= MEMO_WORDS:
-            memo.clear()
-        memo[key] = value
+class _PieceLengths(WordMemo):
+    """Tokens of pieces that the vocabulary merges within."""
+
+    def __init__(self, merges: Merges, end_of_word: str) -> None:
+        super().__init__()
+        self.merges, self.end_of_word = merges, end_of_word
+
+    def work_out(self, piece: str) -> int:
+        return self.merges.merged_length([*piece[:-1], piece[-1] + self.end_of_word])
 
 
-class TokenCounter(dict):
+class TokenCounter(WordMemo):
     """Counts the tokens of texts under a byte-pair vocabulary; remembers words it has seen.
 
     The vocabulary's own library normalises and splits the text; the merging is done here.
     Where white space leaves no trace in the tokens, texts are counted word by word and each
-    new word is worked out once, for up to ``MEMO_WORDS`` words at a time.
+    new word is worked out once.
     """
 
     def __init__(self, spec: str) -> None:
@@ -87,44 +87,31 @@ class TokenCounter(dict):
                                                "continuing_subword_prefix"))
         if model["type"] != "BPE" or not plain:
             raise ValueError("only plain byte-pair vocabularies can be counted")
-        self.merges = Merges([tuple(m.split(" ") if isinstance(m, str) else m)
-                              for m in model["merges"]], model["vocab"])
-        self.lengths: dict[str, int] = {}
-        self.end = model.get("end_of_word_suffix") or ""
+        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        self.lengths = _PieceLengths(Merges(merges, model["vocab"]),
+                                     model.get("end_of_word_suffix") or "")
         normalizer = tokenizer.normalizer
         self.normalize = normalizer.normalize_str if normalizer else str
         self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str
         special = [t["content"] for t in parsed["added_tokens"]]
-        if any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"]
-               for t in parsed["added_tokens"]):
+        if any(t["normalized"] for t in parsed["added_tokens"]):
             raise ValueError("added tokens must match their plain text")
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))
                                   or r"(?!)")
-        one, two = ([p for p, _ in self.pieces(self.normalize(t))] for t in ("a", "a a"))
-        self.by_word = two == one * 2 and not any(re.search(r"\s", s) for s in special)
+        self.by_word = drops_spaces(spec)
 
-    def __missing__(self, word: str) -> int:
+    def work_out(self, word: str) -> int:
         parts = self.special.split(word)
         count = len(parts) - 1
         for part in filter(None, parts):
-            for piece, _ in self.pieces(self.normalize(part)):
-                length = self.lengths.get(piece)
-                if length is None:
-                    length = self.merges.merged_length([*piece[:-1], piece[-1] + self.end])
-                    _keep(self.lengths, piece, length)
-                count += length
-        _keep(self, word, count)
+            count += sum(self.lengths[p] for p, _ in self.pieces(self.normalize(part)))
         return count
 
     def count(self, text: str | None) -> int:
         """Tokens of the whole text; 0 for null."""
         if not text:
             return 0
-        if not self.by_word:
-            return self[text]
-        if any(c in text for c in _SEPARATORS):
-            return sum(map(self.__getitem__, filter(None, re.split(r"[ \t-\r]+", text))))
-        return sum(map(self.__getitem__, text.split()))
+        return sum(map(self.__getitem__, split_words(text) if self.by_word else [text]))
 
 
 def token_counts(docs: DataFrame, text: Column | str, tokenizer: str,

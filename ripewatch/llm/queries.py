@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from ripewatch.llm.bpe_counts import token_counts
 from ripewatch.llm.columns import cut, read
+from ripewatch.llm.golay_simhash import fingerprints, link_fingerprints
 from ripewatch.llm.host_quality import base_failed, judge_signals, text_signals
 from ripewatch.llm.html_layout import visible_text
+from ripewatch.llm.packing import pack
+from ripewatch.llm.template_leaks import find_leaks
 from ripewatch.llm.url_rules import url_verdicts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+END_ID = 2
 
 BLOCKED = ("net/", "example.com/de/")
 ALLOWED = ("example.net/en/", "org/fr/")
@@ -53,3 +57,27 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def page_visible_text(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of each web page."""
     return visible_text(read(spark, root, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id in its group of near-duplicates."""
+    docs = read(spark, root, "documents")
+    prints = cut(docs.select("doc_id", fingerprints(F.col("text"), 3).alias("print")))
+    groups = link_fingerprints(prints, "print")
+    first = prints.groupBy("print").agg(F.min("doc_id").alias("first")).join(groups, "print")
+    ids = first.groupBy("group").agg(F.min("first").alias("component_id"))
+    named = first.join(ids, "group").select("print", "component_id")
+    return prints.join(named, "print").select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with its ids' checksum."""
+    packed = pack(read(spark, root, "documents"), vocabulary(WORD_VOCABULARY), END_ID)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark items each document contains, as they are or with other values."""
+    return find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
