@@ -8,11 +8,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripewatch.llm.backoff_lm import score_texts
 from ripewatch.llm.bpe_counts import token_counts
 from ripewatch.llm.columns import cut, read
 from ripewatch.llm.golay_simhash import fingerprints, link_fingerprints
 from ripewatch.llm.host_quality import base_failed, judge_signals, text_signals
 from ripewatch.llm.html_layout import visible_text
+from ripewatch.llm.line_dedup import dedup_lines
 from ripewatch.llm.packing import pack
 from ripewatch.llm.template_leaks import find_leaks
 from ripewatch.llm.url_rules import url_verdicts
@@ -81,3 +83,16 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """The benchmark items each document contains, as they are or with other values."""
     return find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The documents with each repeated or nearly repeated line left in one place only."""
+    return dedup_lines(read(spark, root, "documents"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's probability under a model of the collection; a fifth is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scores = score_texts(read(spark, root, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")

@@ -11,16 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ripewatch.llm.columns import cut, join_counted
+from ripewatch.llm.columns import FILTER_BITS, bit_filter, cut, join_counted
 from ripewatch.llm.word_memo import WordMemo
 
 WINDOW = 5
 MIN_PLAIN_WORDS = 3
 MIN_SHARE = 0.8
 
-# Size of the filter of benchmark windows that every task holds: 2**23 bits, 1 MB.
-FILTER_BITS = 23
-
 # Words that count as units when they follow a number.
 UNITS = frozenset("""
     % ° °c °f mm cm m km in inch inches ft foot feet yd yard yards mi mile miles
@@ -121,17 +118,6 @@ def _windows(df: DataFrame, text: str, wanted: bytes | None = None) -> DataFrame
     return df.withColumn("w", F.explode(of(text))).drop(text).select("*", "w.*").drop("w")
 
 
-def _filter_bits(windows: DataFrame) -> bytes:
-    """One bit for the high bits of each window's hash; its size doesn't depend on the rows."""
-    high = F.shiftrightunsigned("window", 64 - FILTER_BITS)
-    words = windows.select(F.shiftright(high, 5).alias("i"), F.pmod(high, F.lit(32)).cast("int").alias("b")
-                           ).groupBy("i").agg(F.bit_or(F.expr("shiftleft(1L, b)")).alias("bits"))
-    out = np.zeros(1 << FILTER_BITS - 5, dtype="<u4")
-    for i, bits in words.collect():
-        out[i] = bits
-    return out.tobytes()
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``(doc_id, item_id, found, windows, changed)``: benchmark items that documents contain.
@@ -149,7 +135,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
                 .withColumnsRenamed({"at": "item_at", "slots": "item_slots"}).distinct())
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
     seen = _windows(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text",
-                    _filter_bits(items))
+                    bit_filter(items, "window"))
     pairs = F.arrays_zip("item_slots", "slots")
     aligned = seen.join(items, "window").groupBy(
         "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
