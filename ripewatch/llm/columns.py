@@ -13,7 +13,8 @@ from ripewatch.sources.tables import table_path
 # Words are runs of anything but ASCII white space (space, tab to carriage return).
 SPACES = r"[\x20\x09-\x0D]+"
 
-BROADCAST_ROWS = 100_000
+# Rows of a few dozen bytes, so at most some 50 MB.
+BROADCAST_ROWS = 500_000
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,23 +56,12 @@ def join_counted(left: DataFrame, right: DataFrame, on: list[str], how: str = "l
 FILTER_BITS = 23
 
 
-def _slot(value: Column) -> Column:
-    return F.shiftrightunsigned(value, 64 - FILTER_BITS)
-
-
 def bit_filter(df: DataFrame, column: str) -> bytes:
     """One bit for the high bits of each hash in ``column``: 1 MB, however many rows there are."""
-    slot = _slot(F.col(column))
+    slot = F.shiftrightunsigned(column, 64 - FILTER_BITS)
     rows = df.select(F.shiftright(slot, 5).alias("i"), slot.bitwiseAND(F.lit(31)).cast("int").alias("b")
                      ).groupBy("i").agg(F.bit_or(F.expr("shiftleft(1L, b)")).alias("bits")).collect()
     out = bytearray(1 << FILTER_BITS - 3)
     for i, bits in rows:
         out[4 * i:4 * i + 4] = bits.to_bytes(4, "little")
     return bytes(out)
-
-
-def may_contain(bits: bytes, value: Column) -> Column:
-    """False only for hashes that were not in the filter's column; spares rows a shuffle."""
-    slot = _slot(value)
-    byte = F.conv(F.hex(F.substring(F.lit(bits), F.shiftright(slot, 3).cast("int") + 1, F.lit(1))), 16, 10)
-    return F.bit_get(byte.cast("int"), slot.bitwiseAND(F.lit(7)).cast("int")) == 1
