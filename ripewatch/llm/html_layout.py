@@ -187,7 +187,7 @@ class _Box:
         if self.lines:
             self.lines.extend([""] * self.gap)
         self.gap = 0
-        self.line.append(" " * max(0, self.indent - len(self.marker)) + self.marker)
+        self.line.append(" " * (self.indent - 2 * (self.indent > 0 and bool(self.marker))) + self.marker)
         self.marker = ""
 
     def end_line(self) -> None:
