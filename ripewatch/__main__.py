@@ -17,7 +17,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from ripewatch.plans.cycle import run_cycle
-from ripewatch.sources.schemas import READING_CHANGES, READINGS
+from ripewatch.sources.schemas import READING_CHANGES
+from ripewatch.sources.tables import read_readings
 from ripewatch.streaming.refresh import RefreshLayout, latest_status, start_refresh
 from ripewatch.streaming.sources import readings_stream
 
@@ -51,9 +52,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"ripewatch-{args.command}").getOrCreate()
     if args.command == "cycle":
-        readings = (spark.read.format(args.format).options(**_options(args.option))
-                    .schema(READINGS).load(args.source))
-        changes = spark.read.schema(READING_CHANGES).parquet(args.changes) if args.changes else None
+        readings = read_readings(spark, args.source, args.format, **_options(args.option))
+        changes = read_readings(spark, args.changes, schema=READING_CHANGES) if args.changes else None
         run_cycle(readings, args.out, args.model, args.run_id, changes=changes,
                   on_invalid=args.on_invalid).show(truncate=False)
     else:

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ripewatch.sources.schemas import CHANNELS, MODEL_FIELDS
 
@@ -75,13 +74,6 @@ def collect_bounds(df: DataFrame, channels: Sequence[str] = CHANNELS) -> Bounds:
     return bounds_from_row(df.agg(*bounds_agg(channels)).first(), channels)
 
 
-BOUNDS_SCHEMA = T.StructType(
-    [T.StructField("channel", T.StringType()), T.StructField("lo", T.DoubleType()),
-     T.StructField("hi", T.DoubleType()), T.StructField("span", T.DoubleType()),
-     T.StructField("constant", T.BooleanType()), T.StructField("rows", T.LongType())]
-)
-
-
 def channel_bounds(df: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """One row per channel: ``lo, hi, span = hi - lo, constant = span == 0, rows``.
 
@@ -98,7 +90,3 @@ def channel_bounds(df: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFra
     return tall.select(
         "channel", "lo", "hi", span.alias("span"), (span == 0).alias("constant"),
         F.col("rows").cast("bigint").alias("rows"))
-
-
-def empty_bounds(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], BOUNDS_SCHEMA)

@@ -7,13 +7,9 @@ missed readings are those with ``date <= t < ingested_at``.  With
 difference of two cumulative counts, one per column, evaluated at every
 cutoff.  No reading is paired with every run:
 
-* a per-hour histogram of each column (an aggregation with a map-side
-  partial step) plus a running sum over the histogram and cutoff rows -- a
-  table with one row per hour and one per run -- counts everything in earlier
-  hours;
-* readings in a cutoff's own hour are compared with the cutoffs of that hour
-  only, through an equi-join on the hour with the broadcast run table, whose
-  size is counted first.
+* readings are first counted per instant, so copies and bursts collapse;
+* within an hour, a running sum over instants and cutoffs gives each cutoff its count;
+* a running sum over one row per hour adds everything in earlier hours.
 """
 
 from __future__ import annotations
@@ -22,8 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR = 3_600
-# Most runs broadcast into the in-hour join.
-MAX_BROADCAST_RUNS = 5_000_000
 
 
 def _hour(c):
@@ -37,37 +31,27 @@ def run_cutoffs(model_log: DataFrame, status_log: DataFrame) -> DataFrame:
     return posts.groupBy("run_id").agg(F.min("posted_at").alias("cutoff"))
 
 
-def _counts_at(values: DataFrame, kinds: list[str], runs: DataFrame,
-               broadcast_runs: bool) -> DataFrame:
+def _counts_at(values: DataFrame, kinds: list[str], runs: DataFrame) -> DataFrame:
     """``run_id, kind, n``: per run and kind, the number of values ``x <= cutoff``.
 
-    ``values`` has ``kind`` (one of ``kinds``) and ``x`` (timestamp); ``runs``
-    has ``run_id``, ``cutoff`` and ``h`` (the cutoff's hour).
+    ``values`` has ``kind`` (one of ``kinds``) and ``x`` (timestamp).
     """
-    hist = (values.withColumn("h", _hour(F.col("x"))).groupBy("kind", "h")
-            .agg(F.count(F.lit(1)).alias("n")))
-    # Earlier hours: running sum over histogram rows (side 0) and cutoff rows (side 1).
-    cut = runs.withColumn("kind", F.explode(F.array(*[F.lit(k) for k in kinds])))
-    stacked = (hist.select("kind", "h", F.lit(0).alias("side"), "n",
-                           F.lit(None).cast("bigint").alias("run_id"))
-               .unionByName(cut.select("kind", "h", F.lit(1).alias("side"),
-                                       F.lit(0).cast("bigint").alias("n"), "run_id")))
-    w = (Window.partitionBy("kind").orderBy("h", "side")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # Histogram rows of the cutoff's own hour sort before it (side 0 < 1), so
-    # subtract that hour's total to keep strictly earlier hours.
-    earlier = (stacked.withColumn("cum", F.sum("n").over(w))
-               .where(F.col("side") == 1).select("kind", "h", "run_id", "cum"))
-    same_hour = hist.select("kind", "h", F.col("n").alias("hour_n"))
-    earlier = (earlier.join(same_hour, ["kind", "h"], "left")
-               .select("run_id", "kind", (F.col("cum") - F.coalesce("hour_n", F.lit(0))).alias("before")))
-    # The cutoff's own hour: exact comparisons with the few cutoffs of that hour.
-    small = F.broadcast(runs) if broadcast_runs else runs
-    within = (values.withColumn("h", _hour(F.col("x"))).join(small, "h")
-              .where(F.col("x") <= F.col("cutoff"))
-              .groupBy("run_id", "kind").agg(F.count(F.lit(1)).alias("inside")))
-    return (earlier.join(within, ["run_id", "kind"], "left")
-            .select("run_id", "kind", (F.col("before") + F.coalesce("inside", F.lit(0))).alias("n")))
+    instants = values.groupBy("kind", "x").agg(F.count(F.lit(1)).alias("n")).select(
+        "kind", "x", F.lit(0).alias("side"), "n", F.lit(None).cast("bigint").alias("run_id"))
+    cutoffs = runs.select(F.explode(F.array(*[F.lit(k) for k in kinds])).alias("kind"),
+                          F.col("cutoff").alias("x"), F.lit(1).alias("side"),
+                          F.lit(0).cast("bigint").alias("n"), "run_id")
+    stacked = instants.unionByName(cutoffs).withColumn("h", _hour(F.col("x")))
+    # Within the cutoff's hour: a running sum over instants and cutoffs, equal instants first.
+    within = Window.partitionBy("kind", "h").orderBy("x", "side").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    inside = stacked.withColumn("inside", F.sum("n").over(within)).where("side = 1")
+    # Earlier hours: a running sum over one row per hour.
+    before = Window.partitionBy("kind").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
+    hours = stacked.groupBy("kind", "h").agg(F.sum("n").alias("n")).select(
+        "kind", "h", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    return inside.join(hours, ["kind", "h"]).select(
+        "run_id", "kind", (F.col("before") + F.col("inside")).alias("n"))
 
 
 def late_readings(readings: DataFrame, model_log: DataFrame, status_log: DataFrame) -> DataFrame:
@@ -77,14 +61,13 @@ def late_readings(readings: DataFrame, model_log: DataFrame, status_log: DataFra
     those among them exported after the cutoff.  Readings without a date are
     left out.
     """
-    runs = run_cutoffs(model_log, status_log).withColumn("h", _hour(F.col("cutoff")))
-    broadcast_runs = runs.count() <= MAX_BROADCAST_RUNS
+    runs = run_cutoffs(model_log, status_log)
     # One scan yields both values of every dated reading.
     both = F.array(F.struct(F.lit("date").alias("kind"), F.col("date").alias("x")),
                    F.struct(F.lit("seen").alias("kind"),
                             F.greatest("date", "ingested_at").alias("x")))
     values = readings.where(F.col("date").isNotNull()).select(F.inline(both))
-    counts = _counts_at(values, ["date", "seen"], runs, broadcast_runs)
+    counts = _counts_at(values, ["date", "seen"], runs)
     wide = counts.groupBy("run_id").agg(
         F.sum(F.when(F.col("kind") == "date", F.col("n"))).alias("taken_before"),
         F.sum(F.when(F.col("kind") == "seen", F.col("n"))).alias("seen"))

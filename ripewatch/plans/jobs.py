@@ -241,8 +241,11 @@ def _archive(spark: SparkSession, root: str):
 def score_readings_saved_model(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
     """Every training row scored by one archived model (default: the newest) with its own bounds."""
     saved, centres = _archive(spark, root)
+    known = uid is None
     uid = uid or AR.default_uid(saved)
     models = AR.collect_models(saved, centres, [uid] if uid else [])
+    if not (models or known):
+        raise ValueError(f"no archived model has the uid {uid!r}")
     clean = clean_readings(spark, root)
     if not models:
         return clean.select("_id", F.lit(None).cast("int").alias("cluster"),
@@ -265,34 +268,16 @@ def device_drift(spark: SparkSession, root: str, uid: str | None = None) -> Data
 
 
 def saved_model_cost(spark: SparkSession, root: str) -> DataFrame:
-    """Every archived model's WSSSE over the training rows, with scored and unscored counts.
-
-    Models are scored in chunks of at most ``MAX_LITERAL_MODELS`` per pass over
-    the written training rows (one pass for any archive of ordinary size).
-    """
-    saved, centres = _archive(spark, root)
-    uids = AR.model_uids(saved)
-    # One pass per chunk of models: a single chunk reads the snapshot lazily,
-    # several chunks read it once written.
-    clean = clean_readings(spark, root) if len(uids) <= AR.MAX_LITERAL_MODELS else _training(spark, root)
-    size = AR.MAX_LITERAL_MODELS
-    parts = [AR.models_cost(clean, AR.collect_models(saved, centres, uids[i:i + size]))
-             for i in range(0, max(len(uids), 1), size)]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    """Every archived model's WSSSE over the training rows, with scored and unscored counts."""
+    return AR.models_cost(clean_readings(spark, root), AR.collect_models(*_archive(spark, root)))
 
 
 def backfill_clusters_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each current reading scored by the archived model in effect when it was exported; written as a table."""
     saved, centres = _archive(spark, root)
     prepared = AR.prepared_models(saved, centres)
-    effective = None
-    if saved.count() <= AR.MAX_LITERAL_MODELS:
-        effective = [(r["uid"], r["saved_at"]) for r in saved.select("uid", "saved_at").collect()]
     rows = _snapshot(spark, root).where(all_valid()).select("_id", "ingested_at", *CHANNELS)
-    scores = AR.backfill(rows, prepared, effective)
+    scores = AR.backfill(rows, prepared)
     path = write_records(scores, run_folder(spark, "backfill"), "run_id", STANDALONE_RUN)
     return spark.read.parquet(path)
 
@@ -307,8 +292,7 @@ def latest_model_record(spark: SparkSession, root: str) -> DataFrame:
 def failed_registrations(spark: SparkSession, root: str) -> DataFrame:
     """Runs whose registration never succeeded, written as an error-log table and read back."""
     failed = RG.failed_registrations(read_table(spark, root, "model_log"))
-    path = write_records(failed, run_folder(spark, "failed_registrations"), "run_id",
-                         STANDALONE_RUN)
+    path = write_records(failed, run_folder(spark, "failed_registrations"), "audit", STANDALONE_RUN)
     return spark.read.parquet(path)
 
 
@@ -337,11 +321,13 @@ def registry_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- streams -------------------------------------------------------------------------------
-# The tables are single files in a folder, so streams read the folder with a
-# file-name filter; any file later added under that name pattern is picked up.
+# A stream source reads a folder or a pattern.  The pattern names the one table, whether it is
+# stored as a file or as a folder of part files.
 
 def _table_stream(spark: SparkSession, root: str, name: str, **kw) -> DataFrame:
-    return file_stream(spark, root, TABLES[name], file_glob=f"{name}.parquet", **kw)
+    path = table_path(root, name)
+    return file_stream(spark, path.replace(f"{name}.parquet", f"{name[:-1]}[{name[-1]}].parquet"),
+                       TABLES[name], **kw)
 
 
 def ingest_readings_stream(spark: SparkSession, root: str) -> DataFrame:

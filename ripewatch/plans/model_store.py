@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ripewatch.operators.bounds import Bounds
 from ripewatch.operators.kmeans import FittedModel, canonical
-from ripewatch.sources.records import new_attempt
+from ripewatch.sources.records import folder_names, new_attempt
 
 POINTER_SCHEMA = T.StructType(
     [T.StructField("version", T.LongType()), T.StructField("folder", T.StringType()),
@@ -34,12 +34,18 @@ def _pointers(path: str) -> str:
     return posixpath.join(path.rstrip("/"), "versions")
 
 
+def saved_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all versions saved at ``path``."""
+    return [int(n[2:]) for n in folder_names(spark, path) if n.startswith("v-") and n[2:].isdigit()]
+
+
 def save_model(spark: SparkSession, model: FittedModel, path: str) -> str:
     """Save ``model`` at ``path``, replacing the model in effect there; returns its uid.
 
     Fails on write errors; the previous model then stays in effect.
     """
-    version = new_attempt()
+    # Above every version saved there, also when this machine's clock is behind.
+    version = max(new_attempt(), *(v + 1 for v in saved_versions(spark, path)), 0)
     folder = f"v-{version}"
     model.pipeline.write().save(posixpath.join(path.rstrip("/"), folder))
     b = model.bounds

@@ -37,17 +37,24 @@ def load_collection(
     """Read the collection with declared types and keep only ``fields``.
 
     Values are passed through unchanged, nulls, NaN and infinities included;
-    rows are neither filtered nor deduplicated.
+    rows are neither filtered nor deduplicated.  Fields the model doesn't use are null where
+    the source lacks them.
     """
     declared = {f.name: f for f in schema.fields}
     missing = [f for f in fields if f not in declared]
     if missing:
         raise ValueError(f"fields not in the declared schema: {missing}")
+    if fmt == "json":
+        # A channel given as text would otherwise turn into null; this way it is an error.
+        options.setdefault("mode", "FAILFAST")
     reader = spark.read.format(fmt).options(**options)
     read_fields: list[T.StructField] = []
     if fmt in _SELF_DESCRIBING:
         stored = {f.name: f.dataType for f in reader.load(location).schema.fields}
         for name in fields:
+            if name not in stored and name not in MODEL_FIELDS:
+                read_fields.append(declared[name])
+                continue
             if name not in stored:
                 raise ValueError(f"field {name!r} is missing from {location}")
             want, have = declared[name].dataType, stored[name]

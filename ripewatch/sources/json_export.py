@@ -25,8 +25,9 @@ EXPORT_SCHEMA = T.StructType(
 
 
 def _unwrap_double(raw: Column) -> Column:
-    """Parse a channel given as bare number text or as a $numberDouble object."""
-    wrapped = F.get_json_object(raw, "$.$numberDouble")
+    """Parse a channel given as bare number text or as an object that names its type."""
+    wrapped = F.coalesce(*(F.get_json_object(raw, f"$.{kind}")
+                           for kind in ("$numberDouble", "$numberInt", "$numberLong")))
     text = F.when(F.trim(raw).startswith("{"), wrapped).otherwise(raw)
     return text.try_cast("double")
 

@@ -65,8 +65,11 @@ def write_records(df: DataFrame, table: str, key: str, value: int | str) -> str:
     The commit is an empty marker file named ``<value>@<attempt>`` created
     after the data write has finished.
     """
+    if key in df.columns:
+        raise ValueError(f"{key!r} is a column of the records; its folder name would hide it")
     spark = df.sparkSession
-    attempt = new_attempt()
+    # Above every committed attempt, also when this machine's clock is behind.
+    attempt = max(new_attempt(), committed_attempts(spark, table).get(str(value), -1) + 1)
     path = attempt_path(table, key, value, attempt)
     df.write.mode("errorifexists").parquet(path)
     fs, marker = _filesystem(spark, posixpath.join(commits_path(table), f"{value}@{attempt}"))
@@ -75,17 +78,25 @@ def write_records(df: DataFrame, table: str, key: str, value: int | str) -> str:
     return path
 
 
-def newest_attempts(spark: SparkSession, table: str, key: str) -> list[str]:
-    """Folders of the newest committed attempt of every key value, from the commit markers."""
-    fs, folder = _filesystem(spark, commits_path(table))
-    if not fs.exists(folder):
-        return []
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, folder = _filesystem(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def committed_attempts(spark: SparkSession, table: str) -> dict[str, int]:
+    """The newest committed attempt of every key value, from the commit markers."""
     newest: dict[str, int] = {}
-    for status in fs.listStatus(folder):
-        value, _, attempt = status.getPath().getName().rpartition("@")
+    for name in folder_names(spark, commits_path(table)):
+        value, _, attempt = name.rpartition("@")
         if value and attempt.isdigit():
             newest[value] = max(newest.get(value, -1), int(attempt))
-    return [attempt_path(table, key, v, a) for v, a in sorted(newest.items())]
+    return newest
+
+
+def newest_attempts(spark: SparkSession, table: str, key: str) -> list[str]:
+    """Folders of the newest committed attempt of every key value."""
+    return [attempt_path(table, key, v, a) for v, a in sorted(committed_attempts(spark, table).items())]
 
 
 def read_records(spark: SparkSession, table: str, key: str) -> DataFrame:

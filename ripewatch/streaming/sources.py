@@ -9,15 +9,12 @@ from ripewatch.sources.schemas import READING_CHANGES, READINGS
 
 
 def file_stream(spark: SparkSession, location: str, schema: T.StructType,
-                file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over the folder ``location`` with a declared schema.
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream over a folder or path pattern with a declared schema.
 
-    ``file_glob`` picks files by name within the folder (e.g. one table's file
-    among several); ``max_files_per_trigger`` bounds how much one micro-batch reads.
+    ``max_files_per_trigger`` bounds how much one micro-batch reads.
     """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     return reader.parquet(location)

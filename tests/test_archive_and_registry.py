@@ -135,12 +135,7 @@ def test_three_scorers_agree_with_brute_force(spark):
         assert (cost[m[0]]["wssse"] is None) == (not ok)
         if ok:
             assert math.isclose(cost[m[0]]["wssse"], sum(ok), rel_tol=1e-12)
-    # Backfill: the projection path and the as-of path pick the same models.
-    prepared = AR.prepared_models(saved, centres)
-    effective = [(m[0], m[2]) for m in MODEL_ROWS]
-    a = sorted(AR.backfill(df, prepared, effective).collect())
-    b = sorted(AR.backfill(df, prepared, None).collect())
-    assert a == b
+    a = sorted(AR.backfill(df, AR.prepared_models(saved, centres)).collect())
     for r in a:
         t = next(x[1] for x in rows if x[0] == r["_id"])
         live = [(m[2], m[0]) for m in MODEL_ROWS if m[2] is not None and m[2] <= t]
@@ -225,14 +220,37 @@ def test_live_collection_reader_declares_its_schema(spark, scratch):
     assert df.columns == ["_id", "date", *CHANNELS] and df.count() == source.count()
 
 
-def test_cost_in_chunks_matches_statement(spark, monkeypatch):
+def test_archive_of_many_models(spark):
+    """600 models, one an hour: each reading gets the one saved last before its export."""
+    hour = dt.timedelta(hours=1)
+    start = dt.datetime(2024, 3, 1)
+    saved = spark.createDataFrame(
+        [(f"m{i:03}", start + i * hour, list(CHANNELS), [0.0] * 8, [10.0] * 8) for i in range(600)],
+        "uid string, saved_at timestamp, channels array<string>, lower array<double>, upper array<double>")
+    centres = spark.createDataFrame([(f"m{i:03}", 0, [0.5] * 8) for i in range(600)],
+                                    "uid string, centre_index int, centre array<double>")
+    times = [-0.5, 0.0, 0.5, 340.99, 599.0, 900.0]
+    rows = spark.createDataFrame([(str(t), start + t * hour, *[5.0] * 8) for t in times],
+                                 "_id string, ingested_at timestamp, " + ", ".join(f"{c} double" for c in CHANNELS))
+    found = {r["_id"]: (r["uid"], r["sq_dist"]) for r in AR.backfill(rows, AR.prepared_models(saved, centres)).collect()}
+    assert found == {"-0.5": (None, None), "0.0": ("m000", 0.0), "0.5": ("m000", 0.0), "340.99": ("m340", 0.0),
+                     "599.0": ("m599", 0.0), "900.0": ("m599", 0.0)}
+    cost = AR.models_cost(rows, AR.collect_models(saved, centres)).collect()
+    assert len(cost) == 600 and all((r["scored"], r["wssse"]) == (6, 0.0) for r in cost)
+
+
+def test_unknown_model_is_an_error(spark):
+    from ripewatch.plans import jobs
+    with pytest.raises(ValueError, match="no-such-model"):
+        jobs.score_readings_saved_model(spark, os.path.join(DATA, "sf0.001"), uid="no-such-model")
+
+
+def test_archive_jobs_match_statements(spark):
     from ripewatch.plans import jobs
     from ripewatch.plans import sql as statements
     from tests.compare import assert_same
-    monkeypatch.setattr(AR, "MAX_LITERAL_MODELS", 7)   # 40 archived models -> 6 chunks
     root = os.path.join(DATA, "sf0.001")
     assert_same(jobs.saved_model_cost(spark, root), root, statements.statement("saved_model_cost"))
-    # Beyond the limit the backfill takes the as-of path; the result is the same.
     assert_same(jobs.backfill_clusters_asof(spark, root), root,
                 statements.statement("backfill_clusters_asof"))
 

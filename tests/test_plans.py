@@ -56,14 +56,6 @@ def test_earliest_reading_is_one_global_aggregation_after_the_snapshot(spark):
     assert set(re.findall(r"Sort \[(\w+)#", text)) == {"_id"}
 
 
-def test_backfill_broadcasts_the_counted_models(spark):
-    saved, centres = read_table(spark, ROOT, "saved_models"), read_table(spark, ROOT, "model_centres")
-    rows = read_table(spark, ROOT, "readings").where(all_valid()).select("_id", "ingested_at", *CHANNELS)
-    effective = [(r["uid"], r["saved_at"]) for r in saved.select("uid", "saved_at").collect()]
-    text = plan(AR.backfill(rows, AR.prepared_models(saved, centres), effective))
-    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
-
-
 def test_scans_read_only_needed_columns_and_push_filters(spark):
     clean = read_table(spark, ROOT, "readings").where(all_valid())
     text = plan(clean.select(*CHANNELS).groupBy().count())

@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+
+from ripewatch.sources import records
 from ripewatch.sources.records import attempt_path, new_attempt, read_records, write_records
 
 
@@ -23,3 +26,16 @@ def test_interrupted_write_is_never_read(spark, scratch):
     spark.createDataFrame([(99,)], "v long").write.parquet(
         attempt_path(table, "run_id", 5, new_attempt()))
     assert [r["v"] for r in read_records(spark, table, "run_id").collect()] == [1]
+
+
+def test_rerun_on_a_slower_clock_replaces(spark, scratch, monkeypatch):
+    table = scratch + "/t"
+    write_records(spark.createDataFrame([(1,)], "v long"), table, "run_id", 5)
+    monkeypatch.setattr(records, "new_attempt", lambda: 17)
+    write_records(spark.createDataFrame([(2,)], "v long"), table, "run_id", 5)
+    assert [r["v"] for r in read_records(spark, table, "run_id").collect()] == [2]
+
+
+def test_key_may_not_hide_a_column(spark, scratch):
+    with pytest.raises(ValueError, match="run_id"):
+        write_records(spark.createDataFrame([(1,)], "run_id long"), scratch + "/t", "run_id", 5)
