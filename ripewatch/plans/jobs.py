@@ -19,6 +19,7 @@ from ripewatch.operators import lateness as LT
 from ripewatch.operators import pick, scale
 from ripewatch.operators import registry as RG
 from ripewatch.operators import snapshot as S
+from ripewatch.operators.centre_shift import centre_shift as shifted_centres
 from ripewatch.operators.changes import apply_changes
 from ripewatch.plans import cycle as C
 from ripewatch.plans import model_store as MS
@@ -284,6 +285,11 @@ def backfill_clusters_asof(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- registration and status logs ----------------------------------------------------------
 
+def centre_shift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each cluster centre moved between consecutive models of one path."""
+    return shifted_centres(read_table(spark, root, "model_history"), read_table(spark, root, "history_centres"))
+
+
 def latest_model_record(spark: SparkSession, root: str) -> DataFrame:
     """Per model path, the registration in effect: the latest successfully posted uid."""
     return RG.latest_model_record(read_table(spark, root, "model_log"))

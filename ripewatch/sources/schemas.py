@@ -61,6 +61,18 @@ MODEL_CENTRES = T.StructType(
      T.StructField("centre", T.ArrayType(_D))]
 )
 
+MODEL_HISTORY = T.StructType(
+    [T.StructField("run_id", T.LongType()), T.StructField("uid", _S), T.StructField("filePath", _S),
+     T.StructField("snapshot_at", _TS), T.StructField("saved_at", _TS),
+     T.StructField("channels", T.ArrayType(_S)), T.StructField("lower", T.ArrayType(_D)),
+     T.StructField("upper", T.ArrayType(_D))]
+)
+
+HISTORY_CENTRES = T.StructType(
+    [T.StructField("run_id", T.LongType()), T.StructField("centre_index", T.IntegerType()),
+     T.StructField("centre", T.ArrayType(_D))]
+)
+
 TABLES: dict[str, T.StructType] = {
     "readings": READINGS,
     "reading_changes": READING_CHANGES,
@@ -68,4 +80,6 @@ TABLES: dict[str, T.StructType] = {
     "status_log": STATUS_LOG,
     "saved_models": SAVED_MODELS,
     "model_centres": MODEL_CENTRES,
+    "model_history": MODEL_HISTORY,
+    "history_centres": HISTORY_CENTRES,
 }
