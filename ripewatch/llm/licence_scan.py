@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripewatch.llm.columns import join_counted
+from ripewatch.llm.columns import cut, join_counted
 
 # Notices by which authors put a file under a licence.
 NOTICES = (
@@ -65,12 +65,13 @@ class NoticeVectors:
     def telling_terms(self, cosine: float) -> set[str]:
         """Terms of which a text must hold one to be as similar as ``cosine`` to a notice.
 
-        A notice's lightest terms together stay below that similarity, so they can be left out.
+        Terms that together stay below that similarity can be left out.  Those are a notice's
+        shortest words, which ordinary text is full of.
         """
         telling = set()
         for vector in self.vectors:
             light = 0.0
-            for term, weight in sorted(vector.items(), key=lambda x: (x[1], x[0])):
+            for term, weight in sorted(vector.items(), key=lambda x: (len(x[0]), x[0])):
                 light += weight * weight
                 if light >= cosine * cosine * (1 - 1e-9):
                     telling.add(term)
@@ -122,7 +123,7 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text",
     that share a path are taken together; a null path is a file of no folder; null texts hold
     no notice.
     """
-    own = notice_matches(files, path, text, notices).withColumnRenamed("file", path)
+    own = cut(notice_matches(files, path, text, notices)).withColumnRenamed("file", path)
     paths = files.select(path).distinct()
     name, folder = F.element_at(F.split(path, "/"), -1), F.element_at(_folders(F.col(path)), -1)
     best = F.min(F.struct((-F.col("cosine")).alias("far"), "licence")).alias("best")
