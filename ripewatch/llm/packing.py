@@ -31,16 +31,16 @@ class WordIds(WordMemo):
     def work_out(self, word: str) -> bytes:
         return np.array(self.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def learn(self, words: list[str]) -> None:
-        """Work out many new words with one call."""
+    def learn(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of many new words, worked out with one call and remembered."""
         found = self.encode("\n".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4")
+        ids = np.array(found.ids, dtype="<u4").tobytes()
         ends = np.cumsum([len(w) + 1 for w in words])
-        cuts = np.searchsorted([start for start, _ in found.offsets], ends)
-        at = 0
-        for word, end in zip(words, cuts.tolist()):
-            self.keep(word, ids[at:end].tobytes())
-            at = end
+        cuts = (4 * np.searchsorted([start for start, _ in found.offsets], ends)).tolist()
+        new = {word: ids[at:end] for word, at, end in zip(words, [0, *cuts], cuts)}
+        for word, value in new.items():
+            self.keep(word, value)
+        return new
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a whole text."""
@@ -49,9 +49,12 @@ class WordIds(WordMemo):
         if not self.by_word:
             return self.work_out(text)
         words = split_words(text)
-        if new := [w for w in set(words) if w not in self]:
-            self.learn(new)
-        return b"".join(map(self.__getitem__, words))
+        parts = list(map(self.get, words))
+        if missing := [i for i, part in enumerate(parts) if part is None]:
+            new = self.learn(list({words[i] for i in missing}))
+            for i in missing:
+                parts[i] = new[words[i]]
+        return b"".join(parts)
 
 
 def _short(ids: bytes) -> bytes:
