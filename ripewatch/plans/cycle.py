@@ -145,7 +145,5 @@ def run_cycle(readings: DataFrame, out_dir: str, model_path: str, run_id: int,
 
 def read_status(spark: SparkSession, status_table: str, run_id: int | None = None) -> DataFrame:
     """The status record of ``run_id`` (or of every run), with the cycle's columns."""
-    df = read_records(spark, status_table, "run_id")
-    if run_id is not None:
-        df = df.where(F.col("run_id") == F.lit(int(run_id)))
-    return df.select(*CYCLE_COLUMNS)
+    runs = None if run_id is None else [int(run_id)]
+    return read_records(spark, status_table, "run_id", runs).select(*CYCLE_COLUMNS)

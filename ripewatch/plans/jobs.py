@@ -136,10 +136,10 @@ def newest_reading(spark: SparkSession, root: str) -> DataFrame:
 # ---- clustering ----------------------------------------------------------------------------
 
 def _training(spark: SparkSession, root: str) -> DataFrame:
-    """Training rows from a written snapshot, so the fit and later passes reread files."""
-    path = write_records(_snapshot(spark, root), run_folder(spark, "snapshot"),
+    """Training rows written once, so the fit and later passes reread only their ten fields."""
+    path = write_records(S.clean_readings(_snapshot(spark, root)), run_folder(spark, "training"),
                          "run_id", STANDALONE_RUN)
-    return S.clean_readings(spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
 def _fit(spark: SparkSession, root: str) -> tuple[DataFrame, KM.FittedModel]:

@@ -23,6 +23,7 @@ import posixpath
 import threading
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,18 +95,22 @@ def committed_attempts(spark: SparkSession, table: str) -> dict[str, int]:
     return newest
 
 
-def newest_attempts(spark: SparkSession, table: str, key: str) -> list[str]:
-    """Folders of the newest committed attempt of every key value."""
-    return [attempt_path(table, key, v, a) for v, a in sorted(committed_attempts(spark, table).items())]
+def committed_keys(spark: SparkSession, table: str) -> list[int]:
+    """The committed run, batch or version numbers of a table, from its commit markers."""
+    return sorted(map(int, committed_attempts(spark, table)))
 
 
-def read_records(spark: SparkSession, table: str, key: str) -> DataFrame:
+def read_records(spark: SparkSession, table: str, key: str,
+                 values: Iterable[int | str] | None = None) -> DataFrame:
     """Read a record table, keeping only the newest attempt of each key value.
 
-    The attempts are chosen from the folder listing Spark makes anyway, so
-    superseded attempts are never scanned and no join is needed.
+    ``values`` names the keys to read (default: all).  The attempts are chosen
+    from the commit markers, so other keys' folders and superseded attempts are
+    never opened and no join is needed.
     """
-    folders = newest_attempts(spark, table, key)
+    newest = committed_attempts(spark, table)
+    wanted = sorted(newest) if values is None else [v for v in map(str, values) if v in newest]
+    folders = [attempt_path(table, key, v, newest[v]) for v in wanted]
     if not folders:
         raise FileNotFoundError(f"no records in {table}")
     df = spark.read.option("basePath", table).parquet(*folders).drop(ATTEMPT)

@@ -16,7 +16,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ripewatch.operators.changes import (
     as_versions,
@@ -24,7 +23,7 @@ from ripewatch.operators.changes import (
     latest_versions,
     live_documents,
 )
-from ripewatch.sources.records import read_records, write_records
+from ripewatch.sources.records import committed_keys, read_records, write_records
 
 VERSION = "version"
 
@@ -49,14 +48,8 @@ class DocumentTable:
 
 
 def create(table: DocumentTable, snapshot: DataFrame) -> None:
-    """Start the table from a snapshot of the collection (base version -1: before any batch).
-
-    An empty log entry is written too, so the table reads the same before and
-    after the first batch.
-    """
-    base = as_versions(snapshot)
-    write_records(base, table.base, VERSION, -1)
-    write_records(base.limit(0), table.log, "batch_id", -1)
+    """Start the table from a snapshot of the collection (base version -1: before any batch)."""
+    write_records(as_versions(snapshot), table.base, VERSION, -1)
 
 
 def store_changes(batch: DataFrame, table: DocumentTable, batch_id: int) -> None:
@@ -64,28 +57,27 @@ def store_changes(batch: DataFrame, table: DocumentTable, batch_id: int) -> None
     write_records(latest_versions(change_versions(batch)), table.log, "batch_id", int(batch_id))
 
 
-def _base(spark: SparkSession, table: DocumentTable) -> tuple[DataFrame, int]:
-    bases = read_records(spark, table.base, VERSION)
-    newest = bases.agg(F.max(VERSION)).first()[0]
-    return bases.where(F.col(VERSION) == F.lit(newest)).drop(VERSION), int(newest)
+def _latest(spark: SparkSession, table: DocumentTable, through_batch: int | None = None) -> DataFrame:
+    """The newest base with the changes logged after it merged in, up to ``through_batch`` if given."""
+    version = committed_keys(spark, table.base)[-1]
+    base = read_records(spark, table.base, VERSION, [version]).drop(VERSION)
+    later = [b for b in committed_keys(spark, table.log)
+             if b > version and (through_batch is None or b <= through_batch)]
+    if not later:
+        return base
+    log = read_records(spark, table.log, "batch_id", later).drop("batch_id")
+    return latest_versions(base.unionByName(log))
 
 
 def read_current(spark: SparkSession, table: DocumentTable, with_tombstones: bool = False) -> DataFrame:
     """The current documents: base plus every logged change after it."""
-    base, version = _base(spark, table)
-    log = read_records(spark, table.log, "batch_id")
-    log = log.where(F.col("batch_id") > F.lit(version)).drop("batch_id")
-    latest = latest_versions(base.unionByName(log))
+    latest = _latest(spark, table)
     return latest if with_tombstones else live_documents(latest)
 
 
 def compact(spark: SparkSession, table: DocumentTable, through_batch: int) -> None:
     """Fold the log up to ``through_batch`` into a new base version (tombstones kept)."""
-    base, version = _base(spark, table)
-    log = (read_records(spark, table.log, "batch_id")
-           .where((F.col("batch_id") > F.lit(version)) & (F.col("batch_id") <= F.lit(through_batch)))
-           .drop("batch_id"))
-    write_records(latest_versions(base.unionByName(log)), table.base, VERSION, int(through_batch))
+    write_records(_latest(spark, table, through_batch), table.base, VERSION, int(through_batch))
 
 
 def start_change_stream(stream: DataFrame, table: DocumentTable, available_now: bool = True,

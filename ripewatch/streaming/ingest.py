@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripewatch.sources.records import read_records, write_records
+from ripewatch.sources.records import committed_keys, read_records, write_records
 
 BATCH = "batch_id"
 UPTO = "upto"
@@ -45,23 +45,17 @@ def start_ingest(stream: DataFrame, history: str, checkpoint: str, available_now
     return writer.start()
 
 
-def _compacted(spark: SparkSession, history: str) -> tuple[DataFrame | None, int]:
-    """The newest compacted version and the last batch it holds (-1 when there is none)."""
-    try:
-        versions = read_records(spark, compacted_path(history), UPTO)
-    except FileNotFoundError:
-        return None, -1
-    upto = versions.agg(F.max(UPTO)).first()[0]
-    return versions.where(F.col(UPTO) == F.lit(upto)).drop(UPTO), int(upto)
-
-
 def read_history(spark: SparkSession, history: str) -> DataFrame:
-    """The history: every stored row once, with the ``batch_id`` that stored it."""
-    base, upto = _compacted(spark, history)
-    batches = read_records(spark, history, BATCH)
-    if base is None:
-        return batches
-    return base.unionByName(batches.where(F.col(BATCH) > F.lit(upto)))
+    """The history: every stored row once, with the ``batch_id`` that stored it.
+
+    Opens the newest compacted version, if there is one, and the batches after it.
+    """
+    upto = max(committed_keys(spark, compacted_path(history)), default=None)
+    if upto is None:
+        return read_records(spark, history, BATCH)
+    base = read_records(spark, compacted_path(history), UPTO, [upto]).drop(UPTO)
+    later = [b for b in committed_keys(spark, history) if b > upto]
+    return base.unionByName(read_records(spark, history, BATCH, later)) if later else base
 
 
 def compact_history(spark: SparkSession, history: str, through_batch: int) -> None:

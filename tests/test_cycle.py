@@ -39,18 +39,20 @@ def test_fit_cost_and_predict(spark):
 
 def test_earliest_and_newest(spark):
     clean = clean_of(readings_df(spark))
-    assert pick.pick_reading(clean).first()["_id"] == "r3"
-    assert pick.pick_reading(clean, newest=True).first()["_id"] == "r2"
+    first = pick.pick_scaled(clean, CHANNELS).first()
+    assert first["_id"] == "r3" and [first[c] for c in CHANNELS] == SCALED["r3"]
+    assert pick.pick_scaled(clean, CHANNELS, newest=True).first()["_id"] == "r2"
+    assert [pick.pick_reading(clean, newest=n).first()["_id"] for n in (False, True)] == ["r3", "r2"]
 
 
 def test_date_ties_and_nulls(spark):
     rows = [("r1", minutes(0), FOUR[0][2]), *FOUR[1:]]
     clean = clean_of(readings_df(spark, rows))
-    assert pick.pick_reading(clean).first()["_id"] == "r1"  # tie on date goes to the smaller _id
+    assert pick.pick_scaled(clean, CHANNELS).first()["_id"] == "r1"  # tie on date goes to the smaller _id
     rows = [*FOUR[:3], ("r4", None, FOUR[3][2])]
     clean = clean_of(readings_df(spark, rows))
-    assert pick.pick_reading(clean).first()["_id"] == "r4"  # null date is the oldest
-    assert pick.pick_reading(clean, newest=True).first()["_id"] == "r2"  # and never the newest
+    assert pick.pick_scaled(clean, CHANNELS).first()["_id"] == "r4"  # null date is the oldest
+    assert pick.pick_scaled(clean, CHANNELS, newest=True).first()["_id"] == "r2"  # and never the newest
 
 
 def test_run_cycle_publishes_and_rerun_replaces(spark, scratch):
@@ -159,7 +161,7 @@ def test_no_rows(spark):
     assert len(bounds) == 8 and all(r["rows"] == 0 and r["lo"] is None for r in bounds)
     with pytest.raises(B.CannotFit, match="no readings"):
         KM.fit_kmeans(clean_of(empty), B.collect_bounds(clean_of(empty)))
-    assert pick.pick_reading(clean_of(empty)).count() == 0
+    assert pick.pick_scaled(clean_of(empty), CHANNELS).count() == 0
 
 
 def test_cost_equals_independent_sum_on_real_rows(spark):
