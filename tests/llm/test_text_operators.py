@@ -145,6 +145,13 @@ def test_line_dedup_exact_and_similar_lines(spark):
     assert dedup_lines(docs_df(spark, rows)).where("doc_id = 4").count() == 1
 
 
+def test_lines_that_differ_late_in_long_words_stay(spark):
+    lines = ["see " + " ".join(f"https://www.example.com/{w}/{n}" for w in words) for n, words in enumerate(
+        [("harbour-lights", "winter-markets"), ("quiet-orchards", "copper-bridges")])]
+    left = dedup_lines(docs_df(spark, [(i, t, "a") for i, t in enumerate(lines)])).collect()
+    assert sorted(r.text for r in left) == sorted(lines)
+
+
 def test_leaks_with_other_values_must_map_one_to_one(spark):
     item = "A farmer called Miller sells 12 crates of apples for 30 dollars and then sells 12 crates of pears to her friend"
     changed = item.replace("12", "45").replace("30", "8").replace("Miller", "Okafor")
