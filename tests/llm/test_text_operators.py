@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -17,7 +18,7 @@ from ripewatch.llm.components import connected_components
 from ripewatch.llm.host_quality import quality_filter, text_signals
 from ripewatch.llm.html_layout import render, visible_text
 from ripewatch.llm.licence_scan import file_licences
-from ripewatch.llm.line_dedup import dedup_lines
+from ripewatch.llm.line_dedup import dedup_lines, similar_lines
 from ripewatch.llm.packing import pack
 from ripewatch.llm.queries import vocabulary
 from ripewatch.llm.template_leaks import drop_leaks, find_leaks
@@ -152,6 +153,17 @@ def test_lines_that_differ_late_in_long_words_stay(spark):
     assert sorted(r.text for r in left) == sorted(lines)
 
 
+def test_similar_lines_meet_among_many_of_one_template(spark):
+    rng = random.Random(5)
+    word = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    lines = [f"Posted by {word(6)} on 2 May in the group {word(8)} {word(4)}" for _ in range(1500)]
+    edited = [t[:-1] + "#" for t in lines]
+    rows = spark.createDataFrame([(t,) for t in lines + edited], "line string").withColumn("hash", F.xxhash64("line"))
+    name = {r.hash: r.line for r in rows.collect()}
+    met = {frozenset((name[a], name[b])) for a, b in similar_lines(rows).collect()}
+    assert sum(frozenset(p) in met for p in zip(lines, edited)) >= 0.998 * len(lines)
+
+
 def test_leaks_with_other_values_must_map_one_to_one(spark):
     item = "A farmer called Miller sells 12 crates of apples for 30 dollars and then sells 12 crates of pears to her friend"
     changed = item.replace("12", "45").replace("30", "8").replace("Miller", "Okafor")
