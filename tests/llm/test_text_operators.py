@@ -164,6 +164,14 @@ def test_similar_lines_meet_among_many_of_one_template(spark):
     assert sum(frozenset(p) in met for p in zip(lines, edited)) >= 0.998 * len(lines)
 
 
+def test_short_lines_and_small_edits_are_similar(spark):
+    footer = "Copyright 2021 by the makers of this page and all who sail with them every single summer"
+    rows = [(1, f"Subscribe to our newsletter\n{footer}", "a"), (2, "own words here\nSubscribe to our newsletter!", "a"),
+            (3, footer.replace("2021", "2022"), "a"), (4, "Home", "a"), (5, "About", "a")]
+    assert {r.doc_id: r.text for r in dedup_lines(docs_df(spark, rows)).collect()} == {
+        1: rows[0][1], 2: "own words here", 4: "Home", 5: "About"}
+
+
 def test_leaks_with_other_values_must_map_one_to_one(spark):
     item = "A farmer called Miller sells 12 crates of apples for 30 dollars and then sells 12 crates of pears to her friend"
     changed = item.replace("12", "45").replace("30", "8").replace("Miller", "Okafor")
