@@ -71,18 +71,27 @@ class Block:
         return np.add.reduceat(values, self.starts)
 
 
-def traverse(block: Block, counts: np.ndarray, total: int, distinct: int) -> np.ndarray:
+def unseen_words(once: int, twice: int, met: int) -> int:
+    """How many words exist that training never saw: Chao's estimate from the rare ones.
+
+    It is at least ``met``, the number of such words in the other texts.
+    """
+    return max(once * (once - 1) // (2 * (twice + 1)), met, 1)
+
+
+def traverse(block: Block, counts: np.ndarray, total: int, distinct: int, unseen: int) -> np.ndarray:
     """The log10 probability of each token on a left-to-right walk through the automaton.
 
     The automaton has a state for every token that can come before another, and a root.  A
     state has an arc for each token that followed it in training; all others take its failure
     arc, which costs its weight and leads to the root's arc for the token.  ``counts`` are the
     training counts of the block's n-grams; they give all weights, which sum to one or less
-    in every state.
+    in every state.  The ``unseen`` words that training lacks share what is left for them evenly.
     """
     seen = counts[block.tokens].astype(np.float64)
     context = seen[block.before]
-    root = np.where(seen > 0, seen - DISCOUNT, DISCOUNT * distinct) / total if total else np.ones(len(seen))
+    root = (np.where(seen > 0, seen - DISCOUNT, DISCOUNT * distinct / unseen) / total if total
+            else np.full(len(seen), 1 / unseen))
     failure = BACKOFF / (context + BACKOFF)
     arc = counts[block.pairs] / (context + BACKOFF)
     return np.log10(arc + failure * root)
@@ -104,12 +113,13 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     distinct, where = np.unique(grams, return_inverse=True)
     sums = np.bincount(where, weights=counts, minlength=len(distinct)).astype(np.int64)
     single = sums[distinct & _ODD == 0]
+    sizes = {"total": single.sum(), "distinct": (single > 0).sum(), "once": (single == 1).sum(),
+             "twice": (single == 2).sum(), "met": (single == 0).sum()}
     ends = np.cumsum([len(g) // 8 for g in rows["grams"]])[:-1]
     return pd.DataFrame({
         "block": rows["block"], "bucket": rows["bucket"],
         "counts": [c.tobytes() for c in np.split(sums[where].astype(np.uint32), ends)],
-        "total": [int(single.sum()), *[0] * (len(rows) - 1)],
-        "distinct": [int((single > 0).sum()), *[0] * (len(rows) - 1)], "all": 1})
+        **{name: [int(n), *[0] * (len(rows) - 1)] for name, n in sizes.items()}, "all": 1})
 
 
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -117,14 +127,15 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
 
     Returns ``doc_id``, ``learn``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (unigrams with 0.5 added to each count) and ``score``.
-    All words that training never saw count as one unknown word.
+    ``base_score`` takes all words that training never saw for one unknown word; ``score``
+    gives each of them an even share.
 
     The model is never held in one place.  Texts are dealt to blocks; each block asks for the
     counts of its own n-grams, which are added up over all blocks by hash range and sent
     back, so a task holds what its texts need.
 
     Null and empty texts have only their end token; a null ``learn`` counts as true.  With no
-    training texts, unknown words are certain.
+    training texts, all words are equally likely.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(learn, F.lit(True)).alias("learn"),
                        F.col(text).alias("text"))
@@ -141,20 +152,25 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
         block = Block(texts["text"])
         answers = answers.sort_values("bucket")
         counts = np.concatenate([np.frombuffer(c, dtype=np.uint32) for c in answers["counts"]])
-        total, distinct = int(answers["train_tokens"].iloc[0]), int(answers["train_words"].iloc[0])
+        total, distinct, once, twice, met = (
+            int(answers[n].iloc[0]) for n in ("train_tokens", "train_words", "once", "twice", "met"))
         seen = counts[block.tokens]
         base = np.log10((seen + BASE_COUNT) / (total + BASE_COUNT * (distinct + 1)))
         return pd.DataFrame({
             "doc_id": texts["doc_id"], "learn": texts["learn"], "n_tokens": block.lengths,
             "n_known": block.per_text((seen > 0).astype(np.int64)), "train_tokens": total,
             "base_score": block.per_text(base),
-            "score": block.per_text(traverse(block, counts, total, distinct))})
+            "score": block.per_text(traverse(
+                block, counts, total, distinct, unseen_words(once, twice, met)))})
 
     asked = dealt.groupBy("block").applyInPandas(ask, "bucket int, block int, grams binary, counts binary")
     added = asked.groupBy("bucket").applyInPandas(
-        _add_up, "block int, bucket int, counts binary, total long, distinct long, all int")
-    totals = added.groupBy("all").agg(F.sum("total").alias("train_tokens"), F.sum("distinct").alias("train_words"))
-    answers = added.drop("total", "distinct").join(F.broadcast(totals), "all").drop("all")
+        _add_up, "block int, bucket int, counts binary, total long, distinct long, once long, twice long, "
+                 "met long, all int")
+    totals = added.groupBy("all").agg(
+        F.sum("total").alias("train_tokens"), F.sum("distinct").alias("train_words"),
+        *(F.sum(n).alias(n) for n in ("once", "twice", "met")))
+    answers = added.drop("total", "distinct", "once", "twice", "met").join(F.broadcast(totals), "all").drop("all")
     kind = rows.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         answer, f"doc_id {kind}, learn boolean, n_tokens long, n_known long, train_tokens long, "

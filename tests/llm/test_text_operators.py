@@ -222,6 +222,16 @@ def test_scores_of_held_out_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_unseen_words_share_what_is_left_for_them(spark):
+    # Made-up words that training lacks.
+    junk = [f"zq{i}" for i in range(40)]
+    rows = [(0, PROSE, "a"), (1, junk[0], "a"), (2, " ".join(junk[:2]), "a"), (3, " ".join(junk), "a"),
+            (4, " ".join(PROSE.split()[:40]), "a")]
+    score = {r.doc_id: r.score for r in score_texts(docs_df(spark, rows), F.col("doc_id") == 0).collect()}
+    assert len(junk) * 10 ** (score[2] - score[1]) <= 1
+    assert score[3] < score[4]
+
+
 def test_licences_own_and_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "nothing"), ("a/b/COPYING", "Text\nLicensed under CC BY-NC 4.0."),
              ("a/y.txt", "head\nLicensed under the Apache License, Version 2.0.\nbody"), ("c/z.txt", None), (None, "plain"),
