@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -39,7 +39,10 @@ _KINDS = 16
 _SLOTS = {1: "number", 2: "name", 3: "unit"}
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
-SEEN = "array<struct<at:int,window:long,slots:array<string>>>"
+# How a window was read: its sentence starts as words, as names, or all of it word for word.
+_WORDS, _NAMES, _EXACT = range(3)
+
+SEEN = "array<struct<at:int,window:long,slots:array<string>,reading:int>>"
 
 
 def plain(word: str) -> str:
@@ -59,12 +62,14 @@ class _WordCodes(WordMemo):
 
 
 def template_windows(text: str | None, codes: _WordCodes, wanted: np.ndarray | None = None
-                     ) -> list[tuple[int, int, list[str]]]:
-    """Windows of five template words: position, hash, and the values of its slots.
+                     ) -> list[tuple[int, int, list[str], int]]:
+    """Windows of five template words: position, hash, the values of its slots, and the reading.
 
     Numbers become one placeholder, as do capitalised words inside a sentence (names) and
     units after a number.  Words that are only punctuation don't count.  Windows with fewer
-    than three plain words are left out, since tables of numbers would all look alike.
+    than three plain words are read word for word, since tables of numbers would all look alike.
+    A capitalised word that starts a sentence may be a name or not, so windows with one are
+    read both ways; as names, two plain words are enough.
     ``wanted``, a bit array by the hash's high bits, drops windows that nobody looks for.
     """
     words = text.split() if text else []
@@ -79,27 +84,42 @@ def template_windows(text: str | None, codes: _WordCodes, wanted: np.ndarray | N
         return []
     code, starts = code[real], ends[real]
     number = code & np.uint64(_NUMERIC) != 0
-    name = (code & np.uint64(_CAPITAL) != 0) & ~starts & ~number
+    capital = (code & np.uint64(_CAPITAL) != 0) & ~number
     after = np.zeros(len(code), dtype=bool)
     after[1:] = number[:-1]
     unit = (code & np.uint64(_UNIT) != 0) & after & ~number
-    slot = np.select([number, unit, name], [1, 3, 2], 0).astype(np.uint64)
-    template = np.where(slot > 0, slot, code & ~np.uint64(_KINDS - 1))
+    bare = code & ~np.uint64(_KINDS - 1)
     n = len(code) - WINDOW + 1
-    hashes = np.zeros(n, dtype=np.uint64)
-    slots = np.zeros(n, dtype=np.int64)
-    for k in range(WINDOW):
-        hashes = (hashes ^ template[k:k + n]) * _MIX
-        hashes ^= hashes >> np.uint64(29)
-        slots += slot[k:k + n] > 0
-    use = slots <= WINDOW - MIN_PLAIN_WORDS
-    if wanted is not None:
-        high = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-        use &= (wanted[high >> 3] >> (high & 7).astype(np.uint8) & 1).astype(bool)
-    signed = hashes.view(np.int64)
-    return [(at, int(signed[at]),
-             [f"{_SLOTS[int(slot[k])]} {plain(words[real[k]])}" for k in range(at, at + WINDOW) if slot[k]])
-            for at in np.flatnonzero(use).tolist()]
+
+    def read(slot: np.ndarray, reading: int) -> tuple[np.ndarray, np.ndarray]:
+        template = np.where(slot > 0, slot, bare)
+        hashes = np.full(n, reading == _EXACT, dtype=np.uint64)
+        slots = np.zeros(n, dtype=np.int64)
+        for k in range(WINDOW):
+            hashes = (hashes ^ template[k:k + n]) * _MIX
+            hashes ^= hashes >> np.uint64(29)
+            slots += slot[k:k + n] > 0
+        return hashes, slots
+
+    as_words = np.select([number, unit, capital & ~starts], [1, 3, 2], 0).astype(np.uint64)
+    as_names = np.where(capital & starts & ~unit, np.uint64(2), as_words)
+    none = np.zeros(len(code), dtype=np.uint64)
+    hashes, slots = read(as_words, _WORDS)
+    plenty = slots <= WINDOW - MIN_PLAIN_WORDS
+    named, more = read(as_names, _NAMES)
+    found = []
+    for reading, slot, signed, use in (
+            (_WORDS, as_words, hashes, plenty),
+            (_NAMES, as_names, named, (more > slots) & (more <= WINDOW - MIN_PLAIN_WORDS + 1)),
+            (_EXACT, none, read(none, _EXACT)[0] if not plenty.all() else hashes, ~plenty)):
+        if wanted is not None:
+            high = (signed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            use = use & (wanted[high >> 3] >> (high & 7).astype(np.uint8) & 1).astype(bool)
+        signed = signed.view(np.int64)
+        found += [(at, int(signed[at]),
+                   [f"{_SLOTS[int(slot[k])]} {plain(words[real[k]])}" for k in range(at, at + WINDOW) if slot[k]],
+                   reading) for at in np.flatnonzero(use).tolist()]
+    return found
 
 
 def _windows(df: DataFrame, text: str, wanted: bytes | None = None) -> DataFrame:
@@ -111,8 +131,8 @@ def _windows(df: DataFrame, text: str, wanted: bytes | None = None) -> DataFrame
         codes = _WordCodes()
         bits = np.frombuffer(shared.value, dtype=np.uint8) if shared else None
         for texts in batches:
-            yield pd.Series([[{"at": a, "window": h, "slots": s}
-                              for a, h, s in template_windows(t, codes, bits)] for t in texts],
+            yield pd.Series([[{"at": a, "window": h, "slots": s, "reading": r}
+                              for a, h, s, r in template_windows(t, codes, bits)] for t in texts],
                             dtype=object)
 
     return df.withColumn("w", F.explode(of(text))).drop(text).select("*", "w.*").drop("w")
@@ -123,28 +143,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     """``(doc_id, item_id, found, windows, changed)``: benchmark items that documents contain.
 
     An item is contained if at least 0.8 of its windows of five template words are.  Along
-    one alignment of a document with an item, the item's slot values must map one-to-one to
-    the document's ("3 ... 3 ... 5" may return as "7 ... 7 ... 2", not as "7 ... 8 ... 2");
-    windows of other alignments don't count.  ``changed`` tells that a value differs.
+    one alignment of a document with an item, each of the item's slot values must map to one
+    value of the document ("3 ... 3 ... 5" may return as "7 ... 7 ... 2" or "7 ... 7 ... 7", not
+    as "7 ... 8 ... 2"); windows of other alignments don't count.  Items that are nearly all
+    numbers and names, without a template window, are found by their exact words.  ``changed`` tells that a value differs.
 
     Items of fewer than five words can't be told from chance and are never found.  Null and
     empty texts contain nothing.  Documents that share an id are taken together.
     """
-    items = cut(_windows(benchmark.select(F.col(item_id).alias("item_id"),
-                                          F.col(item_text).alias("text")), "text")
-                .withColumnsRenamed({"at": "item_at", "slots": "item_slots"}).distinct())
+    read = _windows(benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")), "text"
+                    ).withColumnsRenamed({"at": "item_at", "slots": "item_slots"}).distinct()
+    exact = F.min("reading").over(Window.partitionBy("item_id")) == _EXACT
+    items = cut(read.withColumn("exact", exact).where(F.col("exact") | (F.col("reading") != _EXACT)).drop("exact"))
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
     seen = _windows(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text",
                     bit_filter(items, "window"))
     pairs = F.arrays_zip("item_slots", "slots")
-    aligned = seen.join(items, "window").groupBy(
-        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    # Starts of sentences read as names can only add to what is found without them.
+    aligned = seen.join(items, ["window", "reading"]).withColumn("names", F.explode(F.when(
+        F.col("reading") == _NAMES, F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True))))).groupBy(
+        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "names").agg(
         F.collect_set("item_at").alias("places"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    one_to_one = ((F.size("pairs") == F.size(F.array_distinct("pairs.slots")))
-                  & (F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))))
+    one_value = F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))
     changed = F.exists("pairs", lambda p: p["slots"] != p["item_slots"])
-    found = aligned.where(one_to_one).select(
+    found = aligned.where(one_value).select(
         "doc_id", "item_id", changed.alias("changed"), F.explode("places").alias("place")).groupBy(
         "doc_id", "item_id").agg(F.count_distinct("place").alias("found"), F.max("changed").alias("changed"))
     return found.join(sizes, "item_id").where(F.col("found") >= MIN_SHARE * F.col("windows")).select(

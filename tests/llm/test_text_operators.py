@@ -184,6 +184,16 @@ def test_leaks_with_other_values_must_map_one_to_one(spark):
     assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == {3, 4, 5}
 
 
+def test_leaks_with_few_values_new_names_or_hardly_a_word(spark):
+    items = ["They put 5 apples and 3 pears into the basket and carry it home before dinner",
+             "Alice has 5 apples. Bob has 3 apples. How many apples do they have together?", "Compute 12 + 35 * 7 - 4"]
+    texts = [items[0].replace("5", "4").replace("3", "4"), items[1].replace("Alice", "Chidi").replace("Bob", "Mei"),
+             f"Now: {items[2]}", "Compute 12 + 36 * 7 - 4", PROSE]
+    found = find_leaks(docs_df(spark, [(i, t, "a") for i, t in enumerate(texts)]),
+                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_packing_is_an_exact_round_trip_in_proportion(spark):
     path, length = vocabulary("word_bpe_49k.json"), 64
     rows = [(i, PROSE + f" {i}", "a" if i % 3 else "b") for i in range(90)] + [(200 + i, t, None) for i, t in enumerate(ODD)]
