@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripewatch.llm.columns import cut, join_counted
+from ripewatch.llm.columns import bind, cut, join_counted
 
 # Notices by which authors put a file under a licence.
 NOTICES = (
@@ -24,6 +24,19 @@ NOTICES = (
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the "
                 "terms of the GNU General Public License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+            "software and associated documentation files (the \"Software\"), to deal in the Software "
+            "without restriction, including without limitation the rights to use, copy, modify, merge, "
+            "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
+            "to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
+                   "file except in compliance with the License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of "
+                "the GNU General Public License as published by the Free Software Foundation, either "
+                "version 3 of the License, or (at your option) any later version."),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -33,6 +46,12 @@ MIN_COSINE = 0.75
 MAX_NOTICES = 10_000
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
 
+# Notices run over several lines or stand beside other sentences, so lines and sentences are
+# compared alone and joined with those that follow.
+_PIECES = r"\n|(?<=[.!?;])[\x20\t]+"
+JOINED = 8
+BEFORE = 2
+
 _BREAKS = r"[^\p{L}\p{N}.-]+"
 
 
@@ -78,11 +97,21 @@ class NoticeVectors:
         return telling
 
 
+def _runs(pieces: Column, telling: str) -> Column:
+    """The joined pieces that start at, or just before, one that holds a telling term."""
+    hits = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda i: F.lower(F.get(pieces, i)).rlike(telling))
+    starts = F.array_distinct(F.flatten(F.transform(
+        hits, lambda i: F.sequence(F.greatest(i - BEFORE, F.lit(0)), i))))
+    return F.flatten(F.transform(starts, lambda i: F.transform(
+        F.sequence(F.lit(1), F.lit(JOINED)), lambda n: F.array_join(F.slice(pieces, i + 1, n), " "))))
+
+
 def notice_matches(files: DataFrame, file: str, text: str, notices: Iterable[tuple[str, str]] = NOTICES
                    ) -> DataFrame:
     """``(file, licence, cosine)``: the notice each file's lines come closest to, from 0.75 up.
 
-    Every line of the whole text is looked at.  Ties go to the first licence by name.
+    Every run of up to eight lines or sentences of the whole text is looked at, if one of its
+    first three holds a telling term.  Ties go to the first licence by name.
     """
     vectors = NoticeVectors(notices)
     spark = files.sparkSession
@@ -91,8 +120,10 @@ def notice_matches(files: DataFrame, file: str, text: str, notices: Iterable[tup
          for term, weight in vector.items()], "notice int, licence string, term string, weight double"))
     idf = F.broadcast(spark.createDataFrame(list(vectors.idf.items()), "term string, idf double"))
     telling = "|".join(re.escape(t) for t in sorted(vectors.telling_terms(MIN_COSINE)))
-    lines = files.select(F.col(file).alias("file"), F.posexplode(F.split(text, "\n")).alias("at", "line")
-                         ).where(F.lower("line").rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{telling})(?![\p{{L}}\p{{N}}])"))
+    telling = rf"(?<![\p{{L}}\p{{N}}])(?:{telling})(?![\p{{L}}\p{{N}}])"
+    lines = files.where(F.lower(text).rlike(telling)).select(
+        F.col(file).alias("file"), F.explode(bind(F.split(text, _PIECES), lambda p: _runs(p, telling))).alias("run")
+    ).select("file", F.xxhash64("run").alias("at"), F.col("run").alias("line")).distinct()
     counts = lines.select("file", "at", F.explode(_terms(F.col("line"))).alias("term")).groupBy(
         "file", "at", "term").agg(F.count("*").alias("n"))
     valued = counts.join(idf, "term", "left").withColumn(

@@ -251,6 +251,16 @@ def test_licences_own_and_inherited(spark):
                      "a/y.txt": ("Apache-2.0", "own"), "c/z.txt": (None, None), None: (None, None), "a/w.txt": ("MIT", "inherited")}
 
 
+def test_licences_in_wrapped_and_joined_notices(spark):
+    texts = {"BSD-3-Clause": "Redistribution and use in source and binary forms, with or without\n"
+                             "modification, are permitted provided that the following conditions are met:",
+             "MIT": "Copyright 2020 Foo Inc. Released under the MIT License.",
+             "Apache-2.0": "                 Apache License\n           Version 2.0, January 2004\n        http://www.apache.org/licenses/",
+             "GPL-3.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007"}
+    files = spark.createDataFrame([(f"{name}/LICENSE", text) for name, text in texts.items()], "path string, text string")
+    assert {r.path: r.licence for r in file_licences(files).collect()} == {f"{name}/LICENSE": name for name in texts}
+
+
 PAGE = """<!DOCTYPE html><head><title>no</title><style>p{}</style><body><h1>Top &amp; more</h1><script>var t="</p>";</script>
 <p>One  <b>two</b><p hidden>gone<p>three<br>four<ul><li>a<li>b<ol start=3><li>c</ol></ul><div style="display: none">x</div>
 <table><tr><th>Name<th>Qty<tr><td>Fig<td>10<tr><td>Banana<td>2</table><pre>  keep
