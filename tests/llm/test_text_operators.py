@@ -148,7 +148,8 @@ def test_line_dedup_exact_and_similar_lines(spark):
 
 def test_lines_that_differ_late_in_long_words_stay(spark):
     lines = ["see " + " ".join(f"https://www.example.com/{w}/{n}" for w in words) for n, words in enumerate(
-        [("harbour-lights", "winter-markets"), ("quiet-orchards", "copper-bridges")])]
+        [("harbour-lights", "winter-markets", "paper-lanterns", "stone-gardens", "velvet-curtains"),
+         ("quiet-orchards", "copper-bridges", "frozen-rivers", "amber-windows", "distant-thunder")])]
     left = dedup_lines(docs_df(spark, [(i, t, "a") for i, t in enumerate(lines)])).collect()
     assert sorted(r.text for r in left) == sorted(lines)
 
