@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from ripewatch.llm.backoff_lm import score_texts
 from ripewatch.llm.bpe_counts import token_counts
 from ripewatch.llm.columns import cut, read
+from ripewatch.llm.filter_audit import filter_audit
 from ripewatch.llm.golay_simhash import fingerprints, link_fingerprints
 from ripewatch.llm.host_quality import base_failed, judge_signals, text_signals
 from ripewatch.llm.html_layout import visible_text
+from ripewatch.llm.importance import importance_sample
 from ripewatch.llm.line_dedup import dedup_lines
 from ripewatch.llm.packing import pack
 from ripewatch.llm.template_leaks import find_leaks
+from ripewatch.llm.toxicity import score_toxicity
 from ripewatch.llm.url_rules import url_verdicts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -96,3 +99,21 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = score_texts(read(spark, root, "documents"), ~held_out)
     return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's weight under the benchmark's word use, and the rank of those drawn by it."""
+    return importance_sample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order of them."""
+    return filter_audit(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic; the labels of a fifth are held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = read(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    scored = score_toxicity(docs, read(spark, root, "labels"), ~F.col("held_out"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
