@@ -21,14 +21,14 @@ from ripewatch.operators.kmeans import cost, fit_kmeans, predict
 from ripewatch.operators.pick import pick_reading
 from ripewatch.operators.snapshot import clean_readings, snapshot_readings, validate_readings
 from ripewatch.plans.cycle import run_cycle
-from ripewatch.plans.model_store import load_model, save_model
+from ripewatch.plans.model_store import load_model, load_registered, save_model
 from ripewatch.sources.collection import load_collection, load_live_collection
 from ripewatch.sources.schemas import CHANNELS
 from ripewatch.streaming.refresh import RefreshLayout, start_refresh
 
 __all__ = [
     "CHANNELS", "CannotFit", "RefreshLayout", "clean_readings", "collect_bounds", "cost",
-    "fit_kmeans", "load_collection", "load_live_collection", "load_model", "pick_reading",
-    "predict", "run_cycle", "save_model", "snapshot_readings", "start_refresh",
+    "fit_kmeans", "load_collection", "load_live_collection", "load_model",
+    "load_registered", "pick_reading", "predict", "run_cycle", "save_model", "snapshot_readings", "start_refresh",
     "validate_readings",
 ]

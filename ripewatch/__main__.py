@@ -1,7 +1,7 @@
 """Command line: run a refresh cycle, or the streaming refresh, over a readings source.
 
     python -m ripewatch cycle   --source PATH --out DIR --model PATH --run-id N [--changes PATH]
-    python -m ripewatch refresh --source DIR --out DIR [--interval "10 minutes"] [--once]
+    python -m ripewatch refresh --source DIR --out DIR [--model PATH] [--interval "10 minutes"] [--once]
 
 ``--source`` is a Parquet table of readings (``--format`` picks another Spark
 source, e.g. a document-database connector, with ``--option key=value``).
@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("refresh", help="streaming refresh")
     r.add_argument("--source", required=True, help="folder that receives reading files")
     r.add_argument("--out", required=True)
+    r.add_argument("--model", help="where to save the models; by default in the output folder")
     r.add_argument("--interval", default="10 minutes")
     r.add_argument("--once", action="store_true", help="process what is there, then stop")
     args = parser.parse_args(argv)
@@ -57,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         run_cycle(readings, args.out, args.model, args.run_id, changes=changes,
                   on_invalid=args.on_invalid).show(truncate=False)
     else:
-        layout = RefreshLayout(args.out)
+        layout = RefreshLayout(args.out, args.model)
         query = start_refresh(readings_stream(spark, args.source), layout,
                               available_now=args.once, processing_time=args.interval)
         query.awaitTermination()

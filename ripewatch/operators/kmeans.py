@@ -16,6 +16,7 @@ while iterating.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -70,12 +71,19 @@ def scaling_statement(bounds: Bounds, prefix: str = SCALED_PREFIX) -> str:
     """SQL that appends the scaled channels, with the bounds as exact double literals."""
     cols = []
     for c, lo, hi in zip(bounds.channels, bounds.lower, bounds.upper, strict=True):
-        span = float(hi) - float(lo)
-        cols.append(
-            f"try_divide(`{c}` - {_double_literal(lo)}, {_double_literal(span)}) AS `{prefix}{c}`")
+        lo, hi = _double_literal(lo), _double_literal(hi)
+        cols.append(f"try_divide(`{c}` - {lo}, {hi} - {lo}) AS `{prefix}{c}`")
     return f"SELECT *, {', '.join(cols)} FROM __THIS__"
 
 
+def scaling_bounds(statement: str) -> Bounds:
+    """The bounds held in a statement that ``scaling_statement`` made; their row count is unknown."""
+    number = r"CAST\('([^']+)' AS DOUBLE\)"
+    found = re.findall(rf"try_divide\(`([^`]+)` - {number}, {number} - {number}\)", statement)
+    channels, lower, upper, _ = zip(*found)
+    return Bounds(channels, tuple(map(float, lower)), tuple(map(float, upper)), -1)
+
+
 def canonical(centres: Sequence[Sequence[float]]) -> tuple[tuple[float, ...], ...]:
     """Centres sorted lexicographically by coordinates; the index is the canonical cluster."""
     return tuple(sorted(tuple(float(v) for v in c) for c in centres))

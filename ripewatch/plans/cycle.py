@@ -2,15 +2,15 @@
 
 One cycle, given raw readings (and optionally a change feed), does:
 
-1. snapshot the collection (latest version per document) and write it as a
-   table -- this cuts the lineage, so every later pass and any recomputation
+1. snapshot the collection (latest version per document) and write it out for the
+   length of the run -- this cuts the lineage, so every later pass and any recomputation
    after a lost executor reads the written files instead of re-deduplicating;
 2. quarantine snapshot documents with an invalid channel;
 3. take the bounds of the valid rows in one aggregation and check them (no
    rows or a constant channel is an error naming the cause);
 4. fit the scaling + k-means pipeline (MLlib);
-5. save the model with its bounds at the model path, replacing the previous one;
-6. append the model record ``(run_id, filePath, uid)``;
+5. save the model with its bounds for the model path (see ``plans.model_store``);
+6. append the model record ``(run_id, filePath, uid, location)``;
 7. score the earliest reading with the model just saved (the same centres and
    bounds the saved pipeline holds) and append the status record, with the
    training row count and WSSSE from the same single pass.
@@ -32,8 +32,8 @@ from ripewatch.operators.bounds import collect_bounds
 from ripewatch.operators.changes import current_documents
 from ripewatch.operators.kmeans import FittedModel, cycle_summary, fit_kmeans
 from ripewatch.operators.snapshot import clean_readings, quarantine, snapshot_readings
-from ripewatch.plans.model_store import save_model
-from ripewatch.sources.records import read_records, write_records
+from ripewatch.plans.model_store import register_model, save_model
+from ripewatch.sources.records import committed_keys, passing_folder, read_records, write_records
 from ripewatch.sources.schemas import CHANNELS
 
 # The status text the cycle publishes whatever the cluster.  It is a fixed
@@ -42,6 +42,8 @@ DEFAULT_MESSAGE = "Your food is in good condition :)"
 
 STATUS_COLUMNS = ("run_id", "type", "msg", "_id", "date", "cluster")
 CYCLE_COLUMNS = ("type", "msg", "_id", "date", "cluster", "training_rows", "wssse")
+CYCLE_SCHEMA = ("type string, msg string, _id string, date timestamp, cluster int, training_rows bigint, "
+                "wssse double")
 
 
 @dataclass(frozen=True)
@@ -54,10 +56,6 @@ class CycleOutputs:
         """Location of table or model ``name`` in this folder."""
         return posixpath.join(self.root.rstrip("/"), name)
 
-    @property
-    def snapshot(self) -> str:
-        return self.path("snapshot")
-
     @property
     def quarantine(self) -> str:
         return self.path("quarantine")
@@ -81,14 +79,6 @@ def message_column(cluster: Column, messages: Mapping[int, str] | None = None) -
     return default if msg is None else msg.otherwise(default)
 
 
-def register_model(spark: SparkSession, models_table: str, run_id: int, model_path: str,
-                   uid: str) -> None:
-    """Append the run's ``(run_id, filePath, uid)`` record; a rerun replaces it."""
-    row = spark.createDataFrame([(int(run_id), model_path, uid)],
-                                "run_id bigint, filePath string, uid string")
-    write_records(row.drop("run_id"), models_table, "run_id", int(run_id))
-
-
 def publish_status(clean: DataFrame, model: FittedModel, status_table: str, run_id: int,
                    model_path: str, messages: Mapping[int, str] | None = None) -> None:
     """Score the earliest training reading with ``model`` and append the run's status record.
@@ -103,14 +93,6 @@ def publish_status(clean: DataFrame, model: FittedModel, status_table: str, run_
     write_records(status.coalesce(1), status_table, "run_id", int(run_id))
 
 
-def snapshot_table(readings: DataFrame, out: CycleOutputs, run_id: int,
-                   changes: DataFrame | None = None) -> DataFrame:
-    """Write the run's collection snapshot (with the change feed merged in, if given) and read it back."""
-    spark = readings.sparkSession
-    snap = snapshot_readings(readings) if changes is None else current_documents(readings, changes)
-    return spark.read.parquet(write_records(snap, out.snapshot, "run_id", int(run_id)))
-
-
 def run_cycle(readings: DataFrame, out_dir: str, model_path: str, run_id: int,
               changes: DataFrame | None = None,
               messages: Mapping[int, str] | None = None,
@@ -126,7 +108,17 @@ def run_cycle(readings: DataFrame, out_dir: str, model_path: str, run_id: int,
         raise ValueError(f"on_invalid must be 'skip' or 'error', not {on_invalid!r}")
     spark = readings.sparkSession
     out = CycleOutputs(out_dir)
-    snapshot = snapshot_table(readings, out, run_id, changes)
+    current = snapshot_readings(readings) if changes is None else current_documents(readings, changes)
+    with passing_folder(spark, out.path("work"), "snapshot") as folder:
+        current.write.parquet(folder)
+        _publish_run(spark.read.parquet(folder), out, model_path, run_id, messages, channels, on_invalid)
+    return read_status(spark, out.status, run_id)
+
+
+def _publish_run(snapshot: DataFrame, out: CycleOutputs, model_path: str, run_id: int,
+                 messages: Mapping[int, str] | None, channels: Sequence[str], on_invalid: str) -> None:
+    """Everything a run leaves behind, from its written snapshot."""
+    spark = snapshot.sparkSession
     rejected = spark.read.parquet(
         write_records(quarantine(snapshot, channels), out.quarantine, "run_id", int(run_id)))
     if on_invalid == "error":
@@ -137,13 +129,17 @@ def run_cycle(readings: DataFrame, out_dir: str, model_path: str, run_id: int,
     bounds = collect_bounds(clean, channels)
     bounds.check()
     fitted = fit_kmeans(clean, bounds)
-    uid = save_model(spark, fitted, model_path)
-    register_model(spark, out.models, run_id, model_path, uid)
+    location = save_model(spark, fitted, model_path)
+    register_model(spark, out.models, run_id, model_path, fitted.uid, location)
     publish_status(clean, fitted, out.status, run_id, model_path, messages)
-    return read_status(spark, out.status, run_id)
 
 
 def read_status(spark: SparkSession, status_table: str, run_id: int | None = None) -> DataFrame:
-    """The status record of ``run_id`` (or of every run), with the cycle's columns."""
+    """The status record of ``run_id`` (or of every run), with the cycle's columns.
+
+    If no run has published a status yet, there are no rows.
+    """
+    if run_id is None and not committed_keys(spark, status_table):
+        return spark.createDataFrame([], CYCLE_SCHEMA)
     runs = None if run_id is None else [int(run_id)]
     return read_records(spark, status_table, "run_id", runs).select(*CYCLE_COLUMNS)

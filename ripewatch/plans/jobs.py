@@ -20,7 +20,8 @@ from ripewatch.operators import pick, scale
 from ripewatch.operators import registry as RG
 from ripewatch.operators import snapshot as S
 from ripewatch.operators.centre_shift import centre_shift as shifted_centres
-from ripewatch.operators.changes import apply_changes
+from ripewatch.operators.changes import apply_changes, current_documents
+from ripewatch.operators.cluster_counts import compare_cluster_counts as evaluate_counts
 from ripewatch.plans import cycle as C
 from ripewatch.plans import model_store as MS
 from ripewatch.plans.workspace import run_folder
@@ -28,7 +29,7 @@ from ripewatch.sources import collection
 from ripewatch.sources.records import read_records, write_records
 from ripewatch.sources.schemas import CHANNELS, TABLES
 from ripewatch.sources.tables import read_table, table_path
-from ripewatch.streaming import changes, ingest, refresh, scoring
+from ripewatch.streaming import box_hours, changes, ingest, refresh, scoring
 from ripewatch.streaming.sources import file_stream, run_to_end
 
 # A run number for jobs run on their own, outside a scheduled refresh.
@@ -172,31 +173,56 @@ def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
     return KM.cluster_sizes(KM.predict(clean, model))
 
 
+def compare_cluster_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Two to six clusters, each fitted on 70 % of the training rows and measured on the rest."""
+    path = write_records(assemble_features(spark, root), run_folder(spark, "features"), "run_id", STANDALONE_RUN)
+    return evaluate_counts(spark.read.parquet(path))
+
+
 def save_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit, save at a model path and return the centres of the model loaded back from it."""
     _, model = _fit(spark, root)
-    path = run_folder(spark, "model")
-    MS.save_model(spark, model, path)
-    return KM.centre_rows(spark, MS.load_model(spark, path))
+    location = MS.save_model(spark, model, run_folder(spark, "model"))
+    return KM.centre_rows(spark, MS.load_model(spark, location))
 
 
 def register_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit, save and register the model; return the run's models-table row read back."""
     _, model = _fit(spark, root)
     out = C.CycleOutputs(run_folder(spark, "cycle"))
+    _save_and_register(spark, model, out)
+    return MS.registered_models(spark, out.models).select("run_id", "filePath", "uid")
+
+
+def _save_and_register(spark: SparkSession, model: KM.FittedModel, out: C.CycleOutputs) -> str:
     path = out.path("model")
-    uid = MS.save_model(spark, model, path)
-    C.register_model(spark, out.models, STANDALONE_RUN, path, uid)
-    return read_records(spark, out.models, "run_id").select("run_id", "filePath", "uid")
+    location = MS.save_model(spark, model, path)
+    MS.register_model(spark, out.models, STANDALONE_RUN, path, model.uid, location)
+    return path
+
+
+def score_registered_model(spark: SparkSession, root: str) -> DataFrame:
+    """The current documents scored with the model that a refresh cycle registered before.
+
+    The scoring knows only the models table: it looks up the path's newest record and checks
+    that the folder holds the model recorded.
+    """
+    out = C.CycleOutputs(run_folder(spark, "cycle"))
+    path = out.path("model")
+    readings = read_table(spark, root, "readings")
+    C.run_cycle(readings, out.root, path, STANDALONE_RUN)
+    model = MS.load_registered(spark, out.models, path)
+    documents = current_documents(readings, read_table(spark, root, "reading_changes"))
+    scores = KM.predict(S.clean_readings(documents), model)
+    return spark.read.parquet(write_records(scores, out.path("scores"), "run_id", STANDALONE_RUN))
 
 
 def _publish(spark: SparkSession, root: str, messages=None) -> DataFrame:
     clean, model = _fit(spark, root)
     out = C.CycleOutputs(run_folder(spark, "cycle"))
-    path = out.path("model")
-    uid = MS.save_model(spark, model, path)
-    C.register_model(spark, out.models, STANDALONE_RUN, path, uid)
-    C.publish_status(clean, MS.load_model(spark, path), out.status, STANDALONE_RUN, path, messages)
+    path = _save_and_register(spark, model, out)
+    saved = MS.load_registered(spark, out.models, path)
+    C.publish_status(clean, saved, out.status, STANDALONE_RUN, path, messages)
     return read_records(spark, out.status, "run_id").select(*C.STATUS_COLUMNS)
 
 
@@ -368,12 +394,32 @@ def compact_documents(spark: SparkSession, root: str) -> DataFrame:
     return changes.read_current(spark, table)
 
 
-def stream_score_readings(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
-    """Readings scored as they arrive by an archived model (default: the newest)."""
+def stream_hourly_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel's mean and range per sensor box and hour, kept up to date by a stream."""
+    table = box_hours.HourTable(run_folder(spark, "levels"))
+    run_to_end(box_hours.start_levels(_table_stream(spark, root, "readings"), table))
+    return box_hours.read_levels(spark, table)
+
+
+def stream_box_alerts(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
+    """The readings at which a sensor box's food moved to another cluster of an archived model."""
+    table = box_hours.HourTable(run_folder(spark, "alerts"))
+    run_to_end(box_hours.start_alerts(_table_stream(spark, root, "readings"), table,
+                                      _archived_model(spark, root, uid)))
+    return box_hours.read_alerts(spark, table)
+
+
+def _archived_model(spark: SparkSession, root: str, uid: str | None) -> AR.ArchivedModel:
+    """The archived model ``uid``, by default the newest; one without centres if there is none."""
     saved, centres = _archive(spark, root)
     uid = uid or AR.default_uid(saved)
     models = AR.collect_models(saved, centres, [uid] if uid else [])
-    model = models[0] if models else AR.ArchivedModel(uid or "", (), (), (), ())
+    return models[0] if models else AR.ArchivedModel(uid or "", (), (), (), ())
+
+
+def stream_score_readings(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
+    """Readings scored as they arrive by an archived model (default: the newest)."""
+    model = _archived_model(spark, root, uid)
     out = run_folder(spark, "scores")
     run_to_end(scoring.start_scoring(_table_stream(spark, root, "readings"), model,
                                      out + "/scores", out + "/checkpoint"))

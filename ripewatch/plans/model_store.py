@@ -1,69 +1,76 @@
-"""Saving and loading fitted models.
-
-A model path holds versions: each save writes the pipeline into a new folder
-``<path>/v-<n>`` and then appends one pointer record (version, uid, bounds) to
-``<path>/versions``.  Loading follows the newest pointer.  A save therefore
-replaces the model at the path as far as every reader is concerned, the switch
-is atomic (the pointer is written only after the model is complete), a failed
-save leaves the previous model in effect, and no earlier file is deleted.
+"""Saving fitted models where Spark's own loader finds them, and loading the registered one.
+
+A model is saved in Spark's pipeline layout, so ``PipelineModel.load`` reads it, and the loaded
+pipeline scales raw readings itself.  Nothing is ever overwritten or deleted: if something is
+already at the wanted path, the model goes to the next free folder beside it.  The models table
+holds both the path asked for and the folder used, so its newest record for a path names the
+model in effect there.
 """
 
 from __future__ import annotations
 
-import posixpath
+from itertools import count
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ripewatch.operators.bounds import Bounds
-from ripewatch.operators.kmeans import FittedModel, canonical
-from ripewatch.sources.records import folder_names, new_attempt
 
-POINTER_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("folder", T.StringType()),
-     T.StructField("uid", T.StringType()), T.StructField("saved_at", T.TimestampType()),
-     T.StructField("channels", T.ArrayType(T.StringType())),
-     T.StructField("lower", T.ArrayType(T.DoubleType())),
-     T.StructField("upper", T.ArrayType(T.DoubleType()))]
-)
+from ripewatch.operators.kmeans import FittedModel, canonical, scaling_bounds
+from ripewatch.sources.records import committed_keys, exists, read_records, write_records
 
+MODEL_RECORD = "filePath string, uid string, location string"
 
-def _pointers(path: str) -> str:
-    return posixpath.join(path.rstrip("/"), "versions")
 
-
-def saved_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of all versions saved at ``path``."""
-    return [int(n[2:]) for n in folder_names(spark, path) if n.startswith("v-") and n[2:].isdigit()]
+def free_location(spark: SparkSession, path: str) -> str:
+    """``path`` if nothing is there, else the first free one of ``<path>-2``, ``<path>-3``, ..."""
+    path = path.rstrip("/")
+    return next(p for p in (path if n == 1 else f"{path}-{n}" for n in count(1)) if not exists(spark, p))
 
 
 def save_model(spark: SparkSession, model: FittedModel, path: str) -> str:
-    """Save ``model`` at ``path``, replacing the model in effect there; returns its uid.
+    """Save ``model`` at ``path``, or beside it if that is taken; returns the folder used.
 
-    Fails on write errors; the previous model then stays in effect.
+    Fails on write errors.
     """
-    # Above every version saved there, also when this machine's clock is behind.
-    version = max(new_attempt(), *(v + 1 for v in saved_versions(spark, path)), 0)
-    folder = f"v-{version}"
-    model.pipeline.write().save(posixpath.join(path.rstrip("/"), folder))
-    b = model.bounds
-    pointer = spark.createDataFrame(
-        [(version, folder, model.uid, None, list(b.channels),
-          [float(x) for x in b.lower], [float(x) for x in b.upper])], POINTER_SCHEMA)
-    pointer.withColumn("saved_at", F.current_timestamp()).coalesce(1) \
-        .write.mode("append").parquet(_pointers(path))
-    return model.uid
-
-
-def load_model(spark: SparkSession, path: str) -> FittedModel:
-    """Load the model currently in effect at ``path`` (the newest complete save)."""
-    latest = (spark.read.schema(POINTER_SCHEMA).parquet(_pointers(path))
-              .orderBy(F.col("version").desc()).limit(1).first())
-    if latest is None:
-        raise FileNotFoundError(f"no model saved at {path}")
-    pipeline = PipelineModel.load(posixpath.join(path.rstrip("/"), latest["folder"]))
-    bounds = Bounds(tuple(latest["channels"]), tuple(latest["lower"]), tuple(latest["upper"]), -1)
+    location = free_location(spark, path)
+    model.pipeline.write().save(location)
+    return location
+
+
+def load_model(spark: SparkSession, location: str) -> FittedModel:
+    """The model saved in the folder ``location``, with its scaling bounds."""
+    pipeline = PipelineModel.load(location)
     centres = canonical(c.tolist() for c in pipeline.stages[-1].clusterCenters())
-    return FittedModel(pipeline, bounds, centres)
+    return FittedModel(pipeline, scaling_bounds(pipeline.stages[0].getStatement()), centres)
+
+
+def register_model(spark: SparkSession, models_table: str, run_id: int, model_path: str, uid: str,
+                   location: str | None = None) -> None:
+    """Record that the run saved model ``uid`` for ``model_path``, in the folder ``location``.
+
+    The record holds ``run_id, filePath, uid, location``; a rerun replaces it.
+    """
+    row = spark.createDataFrame([(model_path, uid, location or model_path)], MODEL_RECORD)
+    write_records(row, models_table, "run_id", int(run_id))
+
+
+def registered_models(spark: SparkSession, models_table: str) -> DataFrame:
+    """The record of every run; none if no model was ever registered."""
+    if not committed_keys(spark, models_table):
+        return spark.createDataFrame([], f"{MODEL_RECORD}, run_id bigint")
+    return read_records(spark, models_table, "run_id")
+
+
+def load_registered(spark: SparkSession, models_table: str, model_path: str) -> FittedModel:
+    """The model that the newest run registered for ``model_path``.
+
+    It is an error if no run did, or if the folder holds another model than the one recorded.
+    """
+    record = registered_models(spark, models_table).where(F.col("filePath") == model_path).orderBy(
+        F.desc("run_id")).first()
+    if record is None:
+        raise LookupError(f"no model is registered for {model_path}")
+    model = load_model(spark, record["location"])
+    if model.uid != record["uid"]:
+        raise ValueError(f"{record['location']} holds model {model.uid}, but {record['uid']} is registered")
+    return model

@@ -5,7 +5,7 @@ stream history) must be replaceable per run: rerunning run 7 replaces run 7's
 records and adds nothing.  Instead of deleting earlier files, every write goes
 to a fresh folder ``<table>/<key>=<value>/attempt=<n>`` and readers keep, per
 key value, only the newest attempt.  Readers therefore see either the old or
-the new records of a run, never both and never a half-written mix, and no file
+the new records of a run, never both and never a half-written mix, and no record
 is ever removed.
 
 An attempt becomes visible only once committed: after its data write has
@@ -23,7 +23,8 @@ import posixpath
 import threading
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,8 @@ def _filesystem(spark: SparkSession, path: str):
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
 
-def write_records(df: DataFrame, table: str, key: str, value: int | str) -> str:
+def write_records(df: DataFrame, table: str, key: str, value: int | str,
+                  partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the records of ``key = value``, replacing earlier attempts.
 
     Returns the folder written.  Fails on write errors; nothing is deleted.
@@ -72,13 +74,30 @@ def write_records(df: DataFrame, table: str, key: str, value: int | str) -> str:
     # Above every committed attempt, also when this machine's clock is behind.
     attempt = max(new_attempt(), committed_attempts(spark, table).get(str(value), -1) + 1)
     path = attempt_path(table, key, value, attempt)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     fs, marker = _filesystem(spark, posixpath.join(commits_path(table), f"{value}@{attempt}"))
     if not fs.createNewFile(marker):
         raise OSError(f"could not commit {path}")
     return path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, place = _filesystem(spark, path)
+    return fs.exists(place)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, base: str, name: str) -> Iterator[str]:
+    """A fresh folder under ``base`` for data that only one run needs; it is gone afterwards."""
+    folder = scratch_folder(base, name)
+    try:
+        yield folder
+    finally:
+        fs, place = _filesystem(spark, folder)
+        fs.delete(place, True)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in ``path``; none if it doesn't exist."""
     fs, folder = _filesystem(spark, path)

@@ -15,26 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripewatch.operators.bounds import CannotFit
-from ripewatch.plans.cycle import CYCLE_COLUMNS, CycleOutputs, run_cycle
-from ripewatch.sources.records import read_records
+from ripewatch.plans.cycle import CycleOutputs, read_status, run_cycle
+from ripewatch.sources.records import committed_keys
 from ripewatch.streaming.ingest import compact_history, read_history, store_batch
 
 
 class RefreshLayout:
-    """Locations under one refresh output folder (tied to one checkpoint)."""
+    """Locations of one refresh: its output folder, tied to one checkpoint, and its model path.
 
-    def __init__(self, root: str):
+    The model path lies in the output folder if none is given.
+    """
+
+    def __init__(self, root: str, model: str | None = None):
         self.root = root.rstrip("/")
+        self.model = model or posixpath.join(self.root, "model")
         self.cycle = CycleOutputs(posixpath.join(self.root, "cycle"))
 
     @property
     def history(self) -> str:
         return posixpath.join(self.root, "history")
 
-    @property
-    def model(self) -> str:
-        return posixpath.join(self.root, "model")
-
     @property
     def checkpoint(self) -> str:
         return posixpath.join(self.root, "checkpoint")
@@ -53,10 +53,13 @@ def refit(spark: SparkSession, layout: RefreshLayout, batch_id: int) -> bool:
 def refresh_batch(layout: RefreshLayout, compact_every: int = 100):
     """The per-micro-batch function: store the batch, then refit on all history.
 
-    Every ``compact_every`` batches the history before the current batch is
-    compacted, so each refit lists a bounded number of folders.
+    A batch whose status is already published, but which the stream had not yet recorded as done
+    when it stopped, is left as it is.  Every ``compact_every`` batches the history before the
+    current batch is compacted, so each refit lists a bounded number of folders.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in committed_keys(batch.sparkSession, layout.cycle.status):
+            return
         if not store_batch(batch, layout.history, batch_id):
             return
         spark = batch.sparkSession
@@ -77,16 +80,15 @@ def start_refresh(stream: DataFrame, layout: RefreshLayout, available_now: bool
 
 
 def latest_status(spark: SparkSession, layout: RefreshLayout) -> DataFrame:
-    """The status row of the last published batch, with the cycle's columns."""
-    status = read_records(spark, layout.cycle.status, "run_id")
-    last = status.agg(F.max("run_id").alias("run_id"))
-    return status.join(last, "run_id", "left_semi").select(*CYCLE_COLUMNS)
+    """The status row of the last published batch, with the cycle's columns; none before that."""
+    runs = committed_keys(spark, layout.cycle.status)
+    return read_status(spark, layout.cycle.status, runs[-1] if runs else None)
 
 
 def duplicate_runs(spark: SparkSession, layout: RefreshLayout) -> DataFrame:
-    """One row ``duplicate_runs``: run ids with more than one model or status record."""
+    """One row ``duplicate_runs``: run ids with more than one model or status record in the files."""
     def dups(table: str) -> DataFrame:
-        return (read_records(spark, table, "run_id").groupBy("run_id").count()
+        return (spark.read.parquet(table).groupBy("run_id").count()
                 .where(F.col("count") > 1).select("run_id"))
     both = dups(layout.cycle.models).unionByName(dups(layout.cycle.status)).distinct()
     return both.agg(F.count(F.lit(1)).cast("bigint").alias("duplicate_runs"))

@@ -122,6 +122,17 @@ def test_refresh_stream_matches_batch_cycle(spark, scratch):
     assert refresh.duplicate_runs(spark, layout).first()[0] == 0
 
 
+def test_refresh_before_anything_is_published(spark, scratch):
+    landing = _land(spark, [reading(*FOUR[0])], READINGS, [[0]])
+    layout = refresh.RefreshLayout(scratch + "/refresh", scratch + "/models/fresh")
+    run_to_end(refresh.start_refresh(readings_stream(spark, landing + "/*"), layout))
+    none = refresh.latest_status(spark, layout)  # one reading can't be scaled
+    assert none.columns == list(C.CYCLE_COLUMNS) and none.count() == 0
+    for batch_id in (1, 2):
+        refresh.refresh_batch(layout)(readings_df(spark, FOUR[1:3]), batch_id)
+    assert refresh.latest_status(spark, layout).first()["type"] == scratch + "/models/fresh"
+
+
 def test_one_shuffle_merge_equals_snapshot_then_merge(spark):
     from ripewatch.operators.changes import current_documents
     from ripewatch.sources.tables import read_table

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from ripewatch.operators import bounds as B
 from ripewatch.operators import kmeans as KM
@@ -64,11 +65,12 @@ def test_run_cycle_publishes_and_rerun_replaces(spark, scratch):
     assert (row["_id"], row["cluster"], row["training_rows"]) == ("r3", 1, 4)
     assert row["msg"] == C.DEFAULT_MESSAGE and row["type"] == model_path
     assert math.isclose(row["wssse"], 0.125, rel_tol=1e-12)
-    first_uid = read_records(spark, scratch + "/out/models", "run_id").first()["uid"]
+    first_uid = MS.load_registered(spark, scratch + "/out/models", model_path).uid
     C.run_cycle(df, scratch + "/out", model_path, 7)
     models = read_records(spark, scratch + "/out/models", "run_id").collect()
     assert len(models) == 1 and models[0]["uid"] != first_uid
-    assert MS.load_model(spark, model_path).uid == models[0]["uid"]
+    assert models[0]["filePath"] == model_path
+    assert MS.load_registered(spark, scratch + "/out/models", model_path).uid == models[0]["uid"]
     assert read_records(spark, scratch + "/out/status", "run_id").count() == 1
 
 
@@ -100,10 +102,27 @@ def test_second_save_replaces_first(spark, scratch):
     clean = clean_of(readings_df(spark))
     one = KM.fit_kmeans(clean, B.collect_bounds(clean))
     two = KM.fit_kmeans(clean, B.collect_bounds(clean), k=3)
-    MS.save_model(spark, one, scratch + "/m")
-    MS.save_model(spark, two, scratch + "/m")
-    loaded = MS.load_model(spark, scratch + "/m")
+    for run, model in enumerate((one, two)):
+        MS.register_model(spark, scratch + "/models", run, scratch + "/m", model.uid,
+                          MS.save_model(spark, model, scratch + "/m"))
+    loaded = MS.load_registered(spark, scratch + "/models", scratch + "/m")
     assert loaded.uid == two.uid != one.uid and len(loaded.centres) == 3
+    assert loaded.bounds.upper == two.bounds.upper and loaded.bounds.channels == CHANNELS
+    # The first model is still there, in the layout that Spark's own loader reads.
+    assert PipelineModel.load(scratch + "/m").stages[-1].uid == one.uid
+
+
+def test_registered_model_must_be_the_one_recorded(spark, scratch):
+    clean = clean_of(readings_df(spark))
+    model = KM.fit_kmeans(clean, B.collect_bounds(clean))
+    with pytest.raises(LookupError, match="no model"):
+        MS.load_registered(spark, scratch + "/models", scratch + "/m")
+    MS.save_model(spark, model, scratch + "/m")
+    MS.register_model(spark, scratch + "/models", 1, scratch + "/m", "kmeans_other")
+    with pytest.raises(ValueError, match=f"{model.uid}.*kmeans_other"):
+        MS.load_registered(spark, scratch + "/models", scratch + "/m")
+    with pytest.raises(LookupError, match="no model"):
+        MS.load_registered(spark, scratch + "/models", scratch + "/other")
 
 
 def test_columns_bound_by_name(spark):
@@ -206,7 +225,8 @@ def test_command_line_cycle(spark, scratch):
                  "--model", scratch + "/model", "--run-id", "5"]) == 0
     status = read_records(spark, scratch + "/out/status", "run_id").collect()
     assert [(r["run_id"], r["_id"], r["cluster"]) for r in status] == [(5, "r3", 1)]
-    assert os.path.isdir(scratch + "/model/versions")
+    assert len(PipelineModel.load(scratch + "/model").stages) == 3
+    assert os.listdir(scratch + "/out/work") == []  # the run's snapshot is gone
 
 
 def test_failed_save_raises_and_keeps_the_previous_model(spark, scratch, monkeypatch):
