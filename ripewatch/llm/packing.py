@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import deque
 from collections.abc import Iterator, Mapping
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ripewatch.llm.columns import cut
-from ripewatch.llm.word_memo import WordMemo, drops_spaces, split_words
+from ripewatch.llm.word_memo import WordMemo, drops_spaces, kept_memo, split_words
 
 # Tokens that one task packs, and tokens it gathers before it fills windows.
 SHARD_TOKENS = 8_000_000
@@ -68,10 +69,11 @@ def token_ids(docs: DataFrame, text: str, tokenizer: str, end_id: int) -> Column
     with open(tokenizer, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], dtype="<u4").tobytes()
+    key = uuid.uuid4().hex
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        memo = WordIds(spec.value)
+        memo = kept_memo(key, lambda: WordIds(spec.value))
         for texts in batches:
             yield pd.Series([_short(memo.ids(t) + end) for t in texts], dtype=object)
 
@@ -200,11 +202,13 @@ def _credits(rows: DataFrame, total: int, length: int, mixture: Mapping[str, flo
     free = max(0.0, 1.0 - sum(mixture.values()))
     shares = sources.select("source", F.coalesce(
         wish, F.lit(free) * F.col("all") / F.lit(max(total, 1))).alias("share"))
-    per_shard = counts.groupBy("shard").agg(F.sum("had").alias("size"))
-    grid = counts.join(per_shard, "shard").join(shares, "source")
     before = "rows between unbounded preceding and 1 preceding"
-    owed = F.coalesce(F.expr(f"sum(share * size - had) over (partition by source order by shard {before})"),
-                      F.lit(0.0))
+    # One row per shard, so a single task adds up their sizes.
+    per_shard = counts.groupBy("shard").agg(F.sum("had").alias("size")).select(
+        "shard", F.expr(f"coalesce(sum(size) over (order by shard {before}), 0)").alias("packed"))
+    grid = counts.join(per_shard, "shard").join(shares, "source")
+    had = F.expr(f"coalesce(sum(had) over (partition by source order by shard {before}), 0)")
+    owed = F.col("share") * F.col("packed") - had
     return grid.withColumn("credit", F.greatest(F.lit(-1.0 * length), F.least(F.lit(1.0 * length), owed))
                            ).groupBy("shard").agg(F.sort_array(F.collect_list(
                                F.struct("source", "share", "credit"))).alias("credits"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ripewatch.llm.columns import cut
 from ripewatch.llm.deobfuscate import Restorer, letter_runs, log_odds
-from ripewatch.llm.word_memo import WordMemo
+from ripewatch.llm.word_memo import WordMemo, kept_memo
 
 # Labelled documents to learn from, about: more don't change which words tell.
 LEARN_DOCS = 40_000
@@ -115,9 +116,11 @@ def learn_markers(known: DataFrame, restorer: Restorer) -> tuple[dict[str, float
     best = telling.orderBy(F.desc(F.col("toxic_docs") * F.log(ratio)), "start").limit(MAX_MARKERS)
     markers = {start: math.log(value) for start, value in best.select("start", ratio).collect()}
 
+    key = uuid.uuid4().hex
+
     @F.pandas_udf("long")
     def marked(texts: pd.Series) -> pd.Series:
-        values = _TokenValues(restorer, dict.fromkeys(markers, 1.0), 0.0)
+        values = kept_memo(key, lambda: _TokenValues(restorer, dict.fromkeys(markers, 1.0), 0.0))
         return pd.Series([int(values.total(t)) for t in texts], dtype="int64")
 
     uses = dict(known.groupBy("toxic").agg(F.sum(marked("text"))).collect())
@@ -147,11 +150,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, doc_id: st
     known = cut(fit.join(F.broadcast(chosen), "marked").groupBy("text").agg(F.max("toxic").alias("toxic")))
     markers, plain, empty = learn_markers(known, restorer)
     model = session.sparkContext.broadcast((restorer, markers, plain))
+    key = uuid.uuid4().hex
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        restorer, markers, plain = model.value
-        values = _TokenValues(restorer, markers, plain)
+        values = kept_memo(key, lambda: _TokenValues(*model.value))
         for texts in batches:
             odds = (empty + values.total(t or "") for t in texts)
             yield pd.Series([1 / (1 + math.exp(-o / (1 + abs(o) / 30))) for o in odds], dtype="float64")

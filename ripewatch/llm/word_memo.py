@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
@@ -36,6 +37,20 @@ class WordMemo(dict):
             self[word] = value
 
 
+_KEPT: dict[str, WordMemo] = {}
+
+
+def kept_memo(key: str, make: Callable[[], WordMemo]) -> WordMemo:
+    """The memo that ``make`` makes, kept for the tasks that this Python process runs next.
+
+    Only the memo of the latest ``key`` is kept.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def drops_spaces(spec: str) -> bool:
     """Whether a text's tokens are those of its words, whatever white space is between them.
 

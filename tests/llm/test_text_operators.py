@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ripewatch.llm import golay_simhash as simhash
+from ripewatch.llm import packing
 from ripewatch.llm.backoff_lm import score_texts
 from ripewatch.llm.bpe_counts import TokenCounter, token_counts
 from ripewatch.llm.components import connected_components
@@ -219,6 +220,27 @@ def test_packing_is_an_exact_round_trip_in_proportion(spark):
     assert max(mixed) - min(mixed) <= 12
 
 
+def test_packing_over_many_shards_with_a_rare_source(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 500)
+    path = vocabulary("word_bpe_49k.json")
+    rows = [(i, PROSE, "rare" if i % 40 == 0 else "a" if i % 3 else "b") for i in range(120)]
+    pieces = pack(docs_df(spark, rows), path, 2, 64).collect()
+    assert len({p.sequence_id >> 32 for p in pieces}) > 10
+    found = defaultdict(int)
+    for p in pieces:
+        found[p.doc_id] += p.length
+    assert found == {p.doc_id: p.doc_tokens for p in pieces} and len(found) == 120
+    # A source has as much credit in a shard as the shards before fell short of its share.
+    counts = [(0, "a", 90), (0, "b", 10), (1, "a", 100), (2, "a", 60), (2, "b", 40), (3, "b", 50), (3, "c", 50)]
+    credits = packing._credits(spark.createDataFrame(counts, "shard int, source string, tokens long"), 400, 1000, {})
+    shares = {s: sum(n for _, x, n in counts if x == s) / 400 for s in "abc"}
+    for shard, found in credits.collect():
+        for source, share, credit in found:
+            before = [(x, n) for k, x, n in counts if k < shard]
+            assert share == pytest.approx(shares[source])
+            assert credit == pytest.approx(share * sum(n for _, n in before) - sum(n for x, n in before if x == source))
+
+
 def test_scores_of_held_out_texts(spark):
     rows = [(i, " ".join(PROSE.split()[i % 20:]) + " End", "a") for i in range(60)] + [(90, None, "a"), (91, "new WORDS only", "a")]
     scored = {r.doc_id: r for r in score_texts(docs_df(spark, rows), F.col("doc_id") % 5 != 1).collect()}
