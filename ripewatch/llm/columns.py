@@ -44,12 +44,24 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def join_counted(left: DataFrame, right: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``df`` already has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
+def join_counted(left: DataFrame, right: DataFrame, on: list[str], how: str = "left",
+                 weight: Column | None = None) -> DataFrame:
     """Join with ``right`` broadcast if it has at most ``BROADCAST_ROWS`` rows, else shuffled.
 
-    ``right`` must be narrow and cheap to count.
+    ``right`` must be narrow and cheap to count.  Rows that hold arrays count as ``weight`` rows.
     """
-    small = right.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    if weight is None:
+        small = right.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    else:
+        small = (right.agg(F.sum(weight)).first()[0] or 0) <= BROADCAST_ROWS
     return left.join(F.broadcast(right) if small else right, on, how)
 
 

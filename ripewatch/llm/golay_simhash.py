@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ripewatch.llm.columns import cut, join_counted
+from ripewatch.llm.columns import cut, free_name, join_counted
 from ripewatch.llm.components import connected_components
 
 HASH_SEED = 42
@@ -142,9 +142,10 @@ def near_dedup(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Documents whose fingerprints differ by at most 2 bits are linked, and links chain.  The
     document with the smallest ``doc_id`` stays (a null id counts as the largest), then that
     with the smallest text hash; of rows that agree in both, one stays.  Texts without words,
-    null ones included, form one group.  All columns are kept as they are.
+    null ones included, form one group.  Texts count whole, however long.  All columns are kept
+    as they are; no documents give no rows.
     """
-    key = "__row_key"
+    key = free_name(docs, "row")
     keyed = docs.withColumn(key, F.xxhash64(doc_id, text))
     rows = cut(keyed.select(F.col(doc_id).alias("id"), key,
                             fingerprints(F.col(text), shingle_words).alias("print")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripewatch.llm.columns import bind, cut, join_counted, words
+from ripewatch.llm.columns import bind, cut, free_name, join_counted, words
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -100,7 +100,7 @@ def judge_signals(marked: DataFrame, host: str, signal: str, into: str) -> DataF
     A document goes if it fails a rule.  Where the host's shrunk failure rate is above
     ``MAX_HOST_FAILURE``, half of each limit is enough.
     """
-    name, poor = "__host_name", "__host_is_poor"
+    name, poor = free_name(marked, "host_name"), free_name(marked, "host_is_poor")
     keyed = marked.withColumn(name, F.coalesce(F.col(host).cast("string"), F.lit("")))
     records = host_records(keyed.select(name, signal), name, signal)
     verdicts = records.where(F.col("failure_rate") > MAX_HOST_FAILURE).select(
@@ -116,6 +116,7 @@ def quality_filter(docs: DataFrame, text: str = "text", host: str = "source") ->
     Null and empty texts have no words and go.  Documents without a host are judged together.
     Repeated rows are judged alike.  An empty table stays empty.
     """
-    marked = docs.withColumn("__signals", text_signals(F.col(text)))
-    return judge_signals(marked, host, "__signals", "__kept").where("__kept").drop(
-        "__signals", "__kept")
+    signals, kept = free_name(docs, "signals"), free_name(docs, "kept")
+    # Written once, as both the hosts' records and the verdicts need the signals.
+    marked = cut(docs.withColumn(signals, text_signals(F.col(text))))
+    return judge_signals(marked, host, signals, kept).where(kept).drop(signals, kept)

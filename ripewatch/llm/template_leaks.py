@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ripewatch.llm.columns import FILTER_BITS, bit_filter, cut, join_counted
+from ripewatch.llm.columns import FILTER_BITS, bit_filter, cut, free_name, join_counted
 from ripewatch.llm.word_memo import WordMemo
 
 WINDOW = 5
@@ -180,7 +180,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
     Rows are told apart by id and text, so a null or repeated id harms no other document.
     """
-    key = "__row_key"
+    key = free_name(docs, "row")
     keyed = docs.withColumn(key, F.xxhash64(doc_id, text))
     leaks = cut(find_leaks(keyed, benchmark, key, text).select(F.col("doc_id").alias(key)).distinct())
     return join_counted(keyed, leaks, [key], "left_anti").drop(key)

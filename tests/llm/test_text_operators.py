@@ -166,6 +166,42 @@ def test_similar_lines_meet_among_many_of_one_template(spark):
     assert sum(frozenset(p) in met for p in zip(lines, edited)) >= 0.998 * len(lines)
 
 
+def test_pairs_just_above_the_limit_meet_in_a_crowded_template(spark):
+    rng = random.Random(9)
+
+    def word(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    def shingles(line):
+        return {line[i:i + 5] for i in range(len(line) - 4)}
+    # Made-up notices of one wording: only a line's own partner is similar to it.
+    one, two = [], []
+    for _ in range(5000):
+        names = [word(12) for _ in range(5)]
+        text = "Posted by {} on 2 May 2021 to {} and {}, read by {} of {} so far, in the public notes of the town"
+        one.append(text.format(*names))
+        two.append(text.format(*names[:4], names[4][:3] + word(9)))
+    rows = spark.createDataFrame([(t,) for t in one + two], "line string").withColumn("hash", F.xxhash64("line"))
+    name = {r.hash: r.line for r in rows.collect()}
+    met = {frozenset((name[a], name[b])) for a, b in similar_lines(rows).collect()}
+
+    def similarity(a, b):
+        a, b = shingles(a.lower()), shingles(b.lower())
+        return len(a & b) / len(a | b)
+    wanted = [frozenset(p) for p in zip(one, two) if similarity(*p) >= 0.8]
+    assert len(wanted) > 4500 and max(similarity(*p) for p in zip(one, two)) < 0.9
+    assert sum(p in met for p in wanted) >= 0.99 * len(wanted)
+    assert all(similarity(*p) >= 0.8 for p in met)
+
+
+def test_operators_keep_columns_of_any_name(spark):
+    rows = [(i, t, "a", i, "x", True) for i, t in enumerate([PROSE, PROSE, f"{PROSE} {PROSE[:60]} more", "x", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row int, gone string, signals boolean")
+    benchmark = spark.createDataFrame([(1, "nothing of this is anywhere else here")], "item_id long, text string")
+    for left in (dedup_lines(docs), simhash.near_dedup(docs), drop_leaks(docs, benchmark), quality_filter(docs)):
+        assert left.columns == docs.columns and left.where("row != doc_id or gone != 'x'").count() == 0
+
+
 def test_short_lines_and_small_edits_are_similar(spark):
     footer = "Copyright 2021 by the makers of this page and all who sail with them every single summer"
     rows = [(1, f"Subscribe to our newsletter\n{footer}", "a"), (2, "own words here\nSubscribe to our newsletter!", "a"),
