@@ -8,6 +8,8 @@ under the session's shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,15 @@ from ripewatch.operators import archive as AR
 from ripewatch.operators import bounds as B
 from ripewatch.operators import kmeans as KM
 from ripewatch.operators import lateness as LT
+from ripewatch.operators import outages as OT
 from ripewatch.operators import pick, scale
 from ripewatch.operators import registry as RG
 from ripewatch.operators import snapshot as S
 from ripewatch.operators.centre_shift import centre_shift as shifted_centres
 from ripewatch.operators.changes import apply_changes, current_documents
 from ripewatch.operators.cluster_counts import compare_cluster_counts as evaluate_counts
+from ripewatch.operators.robust_bounds import robust_bounds as quantile_bounds
+from ripewatch.operators.stability import cluster_stability as resampled_fits
 from ripewatch.plans import cycle as C
 from ripewatch.plans import model_store as MS
 from ripewatch.plans.workspace import run_folder
@@ -60,6 +65,11 @@ def device_health(spark: SparkSession, root: str) -> DataFrame:
     return S.device_health(read_table(spark, root, "readings"))
 
 
+def sensor_outages(spark: SparkSession, root: str, gap: timedelta = OT.GAP) -> DataFrame:
+    """When each sensor box fell silent for more than ``gap``, and when it came back."""
+    return OT.sensor_outages(snapshot_readings(spark, root), gap)
+
+
 def _snapshot(spark: SparkSession, root: str) -> DataFrame:
     return S.snapshot_readings(read_table(spark, root, "readings"))
 
@@ -101,6 +111,11 @@ def channel_bounds(spark: SparkSession, root: str) -> DataFrame:
     return B.channel_bounds(clean_readings(spark, root))
 
 
+def robust_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and channel, bounds of all readings so far that single extreme values can't set."""
+    return quantile_bounds(clean_readings(spark, root))
+
+
 def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
     """Training rows with every channel min-max scaled over the same rows.
 
@@ -173,10 +188,21 @@ def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
     return KM.cluster_sizes(KM.predict(clean, model))
 
 
+def _written_features(clean: DataFrame) -> DataFrame:
+    spark = clean.sparkSession
+    features = scale.assemble_features(scale.minmax_scale(clean))
+    return spark.read.parquet(write_records(features, run_folder(spark, "features"), "run_id", STANDALONE_RUN))
+
+
 def compare_cluster_counts(spark: SparkSession, root: str) -> DataFrame:
     """Two to six clusters, each fitted on 70 % of the training rows and measured on the rest."""
-    path = write_records(assemble_features(spark, root), run_folder(spark, "features"), "run_id", STANDALONE_RUN)
-    return evaluate_counts(spark.read.parquet(path))
+    return evaluate_counts(_written_features(_training(spark, root)))
+
+
+def cluster_stability(spark: SparkSession, root: str) -> DataFrame:
+    """How far two-cluster fits on random resamples of the training rows agree with the fit on all."""
+    clean, model = _fit(spark, root)
+    return resampled_fits(_written_features(clean), model.centres)
 
 
 def save_model(spark: SparkSession, root: str) -> DataFrame:
