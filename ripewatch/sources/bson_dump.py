@@ -1,9 +1,9 @@
 """The collection read from the database's binary backup, one file of documents without separators.
 
 ``spark.read`` gets a new format, ``bson_dump``.  The file is cut into equal parts, which tasks
-read at once.  A part begins at the first place in it from which several well-formed documents
-follow one another, and ends with the document that the next part's begins after, so no pass over
-the whole file is needed to find the documents.
+read at once.  A part begins after the first document found in it, by its form and that of those
+that follow, and ends where the next part begins.  So no pass over the whole file is needed to
+find the documents.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ PART_BYTES = 128 << 20
 BATCH_ROWS = 20_000
 MAX_DOCUMENT = 16 << 20  # no database stores larger ones
 
-# A part begins where this many documents follow one another, or all that are left.
-CHAIN = 8
+# A document is found where this many follow one another, or all that are left.
+CHAIN = 3
 _WINDOW = 1 << 16
 
 _SCHEMA = pa.schema([("_id", pa.string()), ("date", pa.timestamp("us", "UTC")), *((c, pa.float64()) for c in CHANNELS)])
@@ -66,36 +66,47 @@ def _value(name: str, kind: int, data: bytes, at: int) -> object:
     raise DumpError(f"{what} holds {'text' if kind == 0x02 else f'a value of type {kind:#04x}'}")
 
 
-def document_fields(data: bytes) -> dict[str, object]:
-    """``_id``, ``date`` (microseconds) and the channels of one document, as far as it has them."""
-    out, at = {}, 4
+def _fields(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """Name, type and place of each field of a document, which must fill ``data``."""
+    at = 4
     while kind := data[at]:
         end = data.index(0, at + 1)
         name, at = data[at + 1:end].decode(), end + 1
-        if name in _SCHEMA.names:
-            out[name] = _value(name, kind, data, at)
+        yield name, kind, at
         size = _SIZES[kind]
         at += size if isinstance(size, int) else size(data, at)
-    return out
+    if at + 1 != len(data):
+        raise ValueError("the fields don't fill the document")
+
+
+def document_fields(data: bytes) -> dict[str, object]:
+    """``_id``, ``date`` (microseconds) and the channels of one document, as far as it has them."""
+    return {name: _value(name, kind, data, at) for name, kind, at in _fields(data) if name in _SCHEMA.names}
 
 
 def _chained(file: pa.NativeFile, size: int, at: int) -> bool:
-    """Whether documents follow one another from ``at``."""
+    """Whether well-formed documents follow one another from ``at``."""
     for _ in range(CHAIN):
         if at == size:
             return True
-        head = file.read_at(5, at)
-        length = int.from_bytes(head[:4], "little")
-        if len(head) < 5 or not 5 <= length <= MAX_DOCUMENT or head[4] not in (0, *_SIZES) or at + length > size:
+        length = int.from_bytes(file.read_at(4, at), "little")
+        if not 5 <= length <= min(MAX_DOCUMENT, size - at) or file.read_at(1, at + length - 1) != b"\0":
             return False
-        if file.read_at(1, at + length - 1) != b"\0":
+        try:
+            for _ in _fields(file.read_at(length, at)):
+                pass
+        except (KeyError, IndexError, ValueError, struct.error):
             return False
         at += length
     return True
 
 
-def first_document(file: pa.NativeFile, size: int, start: int) -> int:
-    """The first place from ``start`` on at which a document begins; ``size`` if there is none."""
+def boundary(file: pa.NativeFile, size: int, start: int) -> int:
+    """The place after the first document found from ``start`` on; 0 for 0, ``size`` if there is none.
+
+    What looks like a document may be the rest of one, behind a number that happens to be the
+    length of that rest.  Either way, it ends where a document ends.
+    """
     if not start:
         return 0
     for window in range(start, size, _WINDOW):
@@ -103,16 +114,16 @@ def first_document(file: pa.NativeFile, size: int, start: int) -> int:
         for i in range(min(_WINDOW, size - window)):
             # Documents are shorter than 2^24 bytes and begin with a field's type.
             if data[i + 3:i + 4] == b"\0" and data[i + 4:i + 5] and data[i + 4] in _SIZES and _chained(file, size, window + i):
-                return window + i
+                return window + i + int.from_bytes(data[i:i + 4], "little")
     return size
 
 
 def read_part(path: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
-    """The documents of a dump that begin between two places."""
+    """The documents of a dump between the boundaries that follow two places."""
     system, place = FileSystem.from_uri(path)
     size = system.get_file_info(place).size
     with system.open_input_file(place) as file:
-        at, stop = first_document(file, size, start), first_document(file, size, end) if end < size else size
+        at, stop = boundary(file, size, start), boundary(file, size, end) if end < size else size
         file.seek(at)
         rows: list[dict[str, object]] = []
         while at < stop:
