@@ -3,8 +3,9 @@
     python -m ripewatch cycle   --source PATH --out DIR --model PATH --run-id N [--changes PATH]
     python -m ripewatch refresh --source DIR --out DIR [--model PATH] [--interval "10 minutes"] [--once]
 
-``--source`` is a Parquet table of readings (``--format`` picks another Spark
-source, e.g. a document-database connector, with ``--option key=value``).
+``--source`` is a Parquet table of readings.  ``--format`` picks another Spark source, such as a
+document-database connector with ``--option key=value``, or ``extended-json`` for an export of the
+database.  ``--collection`` names the collection: a folder in the source, or the connector's.
 The session comes from ``spark-submit`` or the environment, so the master,
 shuffle partitions and ``spark.checkpoint.dir`` are the cluster's.
 """
@@ -12,11 +13,13 @@ shuffle partitions and ``spark.checkpoint.dir`` are the cluster's.
 from __future__ import annotations
 
 import argparse
+import posixpath
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ripewatch.plans.cycle import run_cycle
+from ripewatch.sources.json_export import read_exported_readings
 from ripewatch.sources.schemas import READING_CHANGES
 from ripewatch.sources.tables import read_readings
 from ripewatch.streaming.refresh import RefreshLayout, latest_status, start_refresh
@@ -31,12 +34,27 @@ def _options(pairs: list[str]) -> dict[str, str]:
     return out
 
 
+FILE_FORMATS = ("extended-json", "parquet", "json", "orc")
+
+
+def _readings(spark: SparkSession, fmt: str, source: str, collection: str | None, options: dict[str, str]) -> DataFrame:
+    """The readings of a named collection in any format."""
+    if collection and fmt in FILE_FORMATS:
+        source = posixpath.join(source, collection)
+    elif collection:
+        options = {"collection": collection, **options}
+    if fmt == "extended-json":
+        return read_exported_readings(spark, source, **options)
+    return read_readings(spark, source, fmt, **options)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ripewatch")
     sub = parser.add_subparsers(dest="command", required=True)
     c = sub.add_parser("cycle", help="one refresh cycle")
     c.add_argument("--source", required=True)
     c.add_argument("--format", default="parquet")
+    c.add_argument("--collection")
     c.add_argument("--option", action="append", default=[])
     c.add_argument("--changes")
     c.add_argument("--out", required=True)
@@ -53,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"ripewatch-{args.command}").getOrCreate()
     if args.command == "cycle":
-        readings = read_readings(spark, args.source, args.format, **_options(args.option))
+        readings = _readings(spark, args.format, args.source, args.collection, _options(args.option))
         changes = read_readings(spark, args.changes, schema=READING_CHANGES) if args.changes else None
         run_cycle(readings, args.out, args.model, args.run_id, changes=changes,
                   on_invalid=args.on_invalid).show(truncate=False)

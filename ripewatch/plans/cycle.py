@@ -104,11 +104,18 @@ def run_cycle(readings: DataFrame, out_dir: str, model_path: str, run_id: int,
     ``on_invalid="skip"`` quarantines documents with an invalid channel and
     trains on the rest; ``"error"`` fails the cycle when there is any.
     """
+    current = snapshot_readings(readings) if changes is None else current_documents(readings, changes)
+    return run_on_documents(current, out_dir, model_path, run_id, messages, channels, on_invalid)
+
+
+def run_on_documents(current: DataFrame, out_dir: str, model_path: str, run_id: int,
+                     messages: Mapping[int, str] | None = None, channels: Sequence[str] = CHANNELS,
+                     on_invalid: str = "skip") -> DataFrame:
+    """``run_cycle`` for documents that are already the current ones, one row per ``_id``."""
     if on_invalid not in ("skip", "error"):
         raise ValueError(f"on_invalid must be 'skip' or 'error', not {on_invalid!r}")
-    spark = readings.sparkSession
+    spark = current.sparkSession
     out = CycleOutputs(out_dir)
-    current = snapshot_readings(readings) if changes is None else current_documents(readings, changes)
     with passing_folder(spark, out.path("work"), "snapshot") as folder:
         current.write.parquet(folder)
         _publish_run(spark.read.parquet(folder), out, model_path, run_id, messages, channels, on_invalid)

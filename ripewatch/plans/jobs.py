@@ -403,6 +403,15 @@ def refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     return refresh.latest_status(spark, layout)
 
 
+def refresh_changes_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh driven by the change feed, merged batch by batch; the last published status row."""
+    out = run_folder(spark, "changes-refresh")
+    layout, table = refresh.RefreshLayout(out), changes.DocumentTable(out + "/documents")
+    changes.create(table, _snapshot(spark, root))
+    run_to_end(refresh.start_changes_refresh(_table_stream(spark, root, "reading_changes"), layout, table))
+    return refresh.latest_status(spark, layout)
+
+
 def stream_reading_changes(spark: SparkSession, root: str) -> DataFrame:
     """The change feed applied as a stream to the collection snapshot; the final documents."""
     table = changes.DocumentTable(run_folder(spark, "documents"))

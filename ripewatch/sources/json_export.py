@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ripewatch.sources.schemas import CHANNELS
+from ripewatch.sources.schemas import CHANNELS, READINGS
 
 # A channel is either a bare number or a {"$numberDouble": text} object; read
 # it as text and decide per value.
@@ -32,6 +32,28 @@ def _unwrap_double(raw: Column) -> Column:
     return text.try_cast("double")
 
 
+def _channel(name: str) -> Column:
+    """A channel as a double; anything but a number is an error that names the channel."""
+    raw, value = F.col(name), _unwrap_double(F.col(name))
+    return F.when(value.isNotNull() | raw.isNull(), value).otherwise(
+        F.raise_error(F.concat(F.lit(f"channel {name!r} holds "), raw)).cast("double"))
+
+
+def _time(name: str) -> Column:
+    """A time given as ``{"$date": text}`` or as the text alone."""
+    raw = F.col(name)
+    return F.to_timestamp(F.when(raw.startswith("{"), F.get_json_object(raw, "$.$date")).otherwise(raw))
+
+
+def read_exported_readings(spark: SparkSession, location: str, **options: str) -> DataFrame:
+    """An extended-JSON lines export as readings, with all their columns, for a refresh cycle."""
+    raw = spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in READINGS])).options(
+        **options).json(location)
+    oid = F.when(F.col("_id").startswith("{"), F.get_json_object("_id", "$.$oid")).otherwise(F.col("_id"))
+    columns = {"_id": oid, "date": _time("date"), "ingested_at": _time("ingested_at"), **{c: _channel(c) for c in CHANNELS}}
+    return raw.select(*(columns.get(n, F.col(n)).alias(n) for n in READINGS.names))
+
+
 def load_json_export(spark: SparkSession, location: str, **options: str) -> DataFrame:
     """Read an extended-JSON lines export into ``_id, date`` and eight double channels."""
     df = spark.read.schema(EXPORT_SCHEMA).options(**options).json(location)

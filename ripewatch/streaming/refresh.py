@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripewatch.operators.bounds import CannotFit
-from ripewatch.plans.cycle import CycleOutputs, read_status, run_cycle
+from ripewatch.plans.cycle import CycleOutputs, read_status, run_cycle, run_on_documents
 from ripewatch.sources.records import committed_keys
+from ripewatch.streaming.changes import DocumentTable, read_current, store_changes
 from ripewatch.streaming.ingest import compact_history, read_history, store_batch
 
 
@@ -69,6 +70,28 @@ def refresh_batch(layout: RefreshLayout, compact_every: int = 100):
     return process
 
 
+def changes_batch(layout: RefreshLayout, documents: DocumentTable):
+    """The per-micro-batch function for change events: merge them, then refit on all documents.
+
+    A batch without events publishes nothing; one that leaves nothing to fit is merged only.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch.isEmpty() or batch_id in committed_keys(spark, layout.cycle.status):
+            return
+        store_changes(batch, documents, batch_id)
+        try:
+            run_on_documents(read_current(spark, documents), layout.cycle.root, layout.model, int(batch_id))
+        except CannotFit:
+            pass
+    return process
+
+
+def start_changes_refresh(stream: DataFrame, layout: RefreshLayout, documents: DocumentTable, **trigger):
+    """Start a refresh driven by the change feed; ``documents`` holds the documents to begin with."""
+    return start_refresh(stream, layout, process=changes_batch(layout, documents), **trigger)
+
+
 def start_refresh(stream: DataFrame, layout: RefreshLayout, available_now: bool = True,
                   processing_time: str = "10 minutes", process=None):
     """Start the refresh stream; ``process`` replaces the per-batch function if given."""

@@ -122,6 +122,29 @@ def test_refresh_stream_matches_batch_cycle(spark, scratch):
     assert refresh.duplicate_runs(spark, layout).first()[0] == 0
 
 
+def test_refresh_driven_by_changes_equals_the_batch_cycle(spark, scratch):
+    rows = [reading(i, d, v) for i, d, v in FOUR]
+    events = [(n, op, i, T0, None if op == "delete" else T0 + dt.timedelta(minutes=n), *(
+        [None] * 8 if op == "delete" else [float(n + k) for k in range(8)]), None)
+        for n, (op, i) in enumerate([("update", "r1"), ("insert", "new"), ("delete", "r3"), ("update", "r1")])]
+    landing = _land(spark, events, READING_CHANGES, [[3], [0, 1, 1], [2]])
+    layout = refresh.RefreshLayout(scratch + "/refresh", scratch + "/model")
+    table = CS.DocumentTable(scratch + "/documents")
+    CS.create(table, snapshot_readings(spark.createDataFrame(rows, READINGS)))
+    stream = changes_stream(spark, landing + "/*", max_files_per_trigger=1)
+    run_to_end(refresh.start_changes_refresh(stream, layout, table))
+    final = refresh.latest_status(spark, layout).first()
+    batch = C.run_cycle(spark.createDataFrame(rows, READINGS), scratch + "/batch", scratch + "/bm", 1,
+                        changes=spark.createDataFrame(events, READING_CHANGES)).first()
+    assert final["type"] == scratch + "/model"
+    assert [final[c] for c in ("msg", "_id", "date", "training_rows")] == [
+        batch[c] for c in ("msg", "_id", "date", "training_rows")]
+    before = CS.read_current(spark, table).collect()
+    refresh.changes_batch(layout, table)(spark.createDataFrame(events[2:3], READING_CHANGES), 2)
+    assert CS.read_current(spark, table).collect() == before
+    assert refresh.duplicate_runs(spark, layout).first()[0] == 0
+
+
 def test_refresh_before_anything_is_published(spark, scratch):
     landing = _land(spark, [reading(*FOUR[0])], READINGS, [[0]])
     layout = refresh.RefreshLayout(scratch + "/refresh", scratch + "/models/fresh")

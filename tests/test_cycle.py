@@ -1,6 +1,8 @@
 """The refresh cycle and its steps on four hand-checkable readings, and its edge cases."""
 
+import json
 import math
+import os
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -184,7 +186,6 @@ def test_no_rows(spark):
 
 
 def test_cost_equals_independent_sum_on_real_rows(spark):
-    import os
     from ripewatch.sources.tables import read_table
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     clean = clean_of(read_table(spark, root, "readings"))
@@ -218,7 +219,6 @@ def test_on_invalid_error_and_channel_subset(spark, scratch):
 
 
 def test_command_line_cycle(spark, scratch):
-    import os
     from ripewatch.__main__ import main
     readings_df(spark).write.parquet(scratch + "/src")
     assert main(["cycle", "--source", scratch + "/src", "--out", scratch + "/out",
@@ -229,6 +229,28 @@ def test_command_line_cycle(spark, scratch):
     assert os.listdir(scratch + "/out/work") == []  # the run's snapshot is gone
 
 
+def test_command_line_cycle_on_an_exported_collection(spark, scratch):
+    from ripewatch.__main__ import main
+
+    def wrapped(value, i):
+        return [value, {"$numberDouble": str(value)}, {"$numberInt": str(int(value))}, {"$numberLong": str(int(value))}][i % 4]
+    os.makedirs(scratch + "/db/rawData")
+    with open(scratch + "/db/rawData/part.json", "w") as file:
+        for n, (i, date, values) in enumerate(FOUR):
+            file.write(json.dumps({"note": None, **{c: wrapped(v, n + k) for k, (c, v) in enumerate(zip(CHANNELS, values))},
+                                   "date": {"$date": date.isoformat() + ".000Z"}, "_id": {"$oid": i},
+                                   "ingested_at": date.isoformat() + ".000001Z"}) + "\n")
+    args = ["cycle", "--format", "extended-json", "--source", scratch + "/db", "--collection", "rawData",
+            "--out", scratch + "/out", "--model", scratch + "/model", "--run-id", "3"]
+    assert main(args) == 0
+    row = C.read_status(spark, scratch + "/out/status", 3).first()
+    assert (row["_id"], row["date"], row["cluster"], row["training_rows"]) == ("r3", minutes(0), 1, 4)
+    with open(scratch + "/db/rawData/more.json", "w") as file:
+        file.write('{"_id": {"$oid": "x"}, "CO": "high"}\n')
+    with pytest.raises(Exception, match="'CO' holds high"):
+        main(args)
+
+
 def test_failed_save_raises_and_keeps_the_previous_model(spark, scratch, monkeypatch):
     clean = clean_of(readings_df(spark))
     first = KM.fit_kmeans(clean, B.collect_bounds(clean))
