@@ -194,6 +194,29 @@ def test_pairs_just_above_the_limit_meet_in_a_crowded_template(spark):
     assert all(similarity(*p) >= 0.8 for p in met)
 
 
+def test_groups_of_similar_lines_equal_those_of_all_pairs(spark):
+    rng = random.Random(12)
+    words = PROSE.split()
+
+    def edited(line):
+        line = list(line)
+        for _ in range(rng.randint(1, 4)):
+            line[rng.randrange(len(line))] = rng.choice("abc é")
+        return "".join(line)
+    # Families of copies with small changes, each made from an earlier one.
+    lines = [" ".join(rng.choices(words, k=rng.choice((6, 25, 80)))) for _ in range(40)]
+    for _ in range(260):
+        lines.append(edited(rng.choice(lines)))
+    lines = sorted(set(lines))
+    sets = [{t[i:i + 5] for i in range(len(t) - 4)} for t in map(str.lower, lines)]
+    links = [(i, j) for j in range(len(lines)) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    rows = spark.createDataFrame([(t,) for t in lines], "line string").withColumn("hash", F.xxhash64("line"))
+    name = {r.hash: lines.index(r.line) for r in rows.collect()}
+    found = [(name[a], name[b]) for a, b in similar_lines(rows).collect()]
+    want, got = groups_of(links, range(len(lines))), groups_of(found, range(len(lines)))
+    assert len(links) > 300 and sum(want[i] != got[i] for i in want) <= 2
+
+
 def test_operators_keep_columns_of_any_name(spark):
     rows = [(i, t, "a", i, "x", True) for i, t in enumerate([PROSE, PROSE, f"{PROSE} {PROSE[:60]} more", "x", None])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row int, gone string, signals boolean")
