@@ -10,9 +10,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripewatch.llm.columns import bind, cut, join_counted
+from ripewatch.llm.columns import cut, join_counted
 
-# Notices by which authors put a file under a licence.
+# Notices by which authors put a file under a licence, and passages that only the licence's own
+# text has, so that a licence file is known without its title.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -40,17 +41,30 @@ NOTICES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written "
+                     "permission."),
+    ("Apache-2.0", "Subject to the terms and conditions of this License, each Contributor hereby grants to You a "
+                   "perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to "
+                   "reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and "
+                   "distribute the Work and such Derivative Works in Source or Object form."),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+    ("GPL-3.0", "You may convey verbatim copies of the Program's source code as you receive it, in any medium, "
+                "provided that you conspicuously and appropriately publish on each copy an appropriate copyright "
+                "notice"),
+    ("MPL-2.0", "Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license: under "
+                "intellectual property rights (other than patent or trademark) Licensable by such Contributor to use, "
+                "reproduce, make available, modify, display, perform, distribute, and otherwise exploit its "
+                "Contributions"),
 )
 
 MIN_COSINE = 0.75
 MAX_NOTICES = 10_000
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
 
-# Notices run over several lines or stand beside other sentences, so lines and sentences are
-# compared alone and joined with those that follow.
-_PIECES = r"\n|(?<=[.!?;])[\x20\t]+"
-JOINED = 8
-BEFORE = 2
+# Words of ordinary prose, which tell little about a notice.
+PROSE = frozenset("a an and any are as at be by each for form from in is it its may no not of on or other some such "
+                  "that the this to under use was which with work works you".split())
 
 _BREAKS = r"[^\p{L}\p{N}.-]+"
 
@@ -66,75 +80,78 @@ def _terms(text: Column) -> Column:
 
 
 class NoticeVectors:
-    """TF-IDF vectors of length one for the notices; terms in no notice weigh most."""
+    """TF-IDF vectors of length one for the notices, in which each term counts once.
+
+    Terms in no notice weigh most.
+    """
 
     def __init__(self, notices: Iterable[tuple[str, str]]) -> None:
-        self.notices = list(notices)
+        self.notices = [(name, notice_terms(text)) for name, text in notices]
         if len(self.notices) > MAX_NOTICES:
             raise ValueError(f"at most {MAX_NOTICES} notices can be held by every task")
-        counts = [Counter(notice_terms(text)) for _, text in self.notices]
-        spread = Counter(t for c in counts for t in c)
-        self.unseen = math.log(1 + len(counts)) + 1
-        self.idf = {t: math.log((1 + len(counts)) / (1 + n)) + 1 for t, n in spread.items()}
+        spread = Counter(t for _, terms in self.notices for t in set(terms))
+        self.unseen = math.log(1 + len(self.notices)) + 1
+        self.idf = {t: math.log((1 + len(self.notices)) / (1 + n)) + 1 for t, n in spread.items()}
         self.vectors = []
-        for c in counts:
-            length = math.sqrt(sum((n * self.idf[t]) ** 2 for t, n in c.items()))
-            self.vectors.append({t: n * self.idf[t] / length for t, n in c.items()})
+        for _, terms in self.notices:
+            length = math.sqrt(sum(self.idf[t] ** 2 for t in set(terms)))
+            self.vectors.append({t: self.idf[t] / length for t in terms})
 
-    def telling_terms(self, cosine: float) -> set[str]:
-        """Terms of which a text must hold one to be as similar as ``cosine`` to a notice.
+    def telling_terms(self, cosine: float) -> list[tuple[str, int, int, int]]:
+        """``(term, notice, offset, length)``: where in a notice of so many terms each telling one is.
 
-        Terms that together stay below that similarity can be left out.  Those are a notice's
-        shortest words, which ordinary text is full of.
+        A text as similar as ``cosine`` to a notice holds one of the notice's telling terms.  The
+        others are its words of ordinary prose and its shortest, as far as they can't make up
+        that similarity by themselves.
         """
-        telling = set()
-        for vector in self.vectors:
-            light = 0.0
-            for term, weight in sorted(vector.items(), key=lambda x: (len(x[0]), x[0])):
+        out = []
+        for number, ((_, terms), vector) in enumerate(zip(self.notices, self.vectors)):
+            light, telling = 0.0, set()
+            for term, weight in sorted(vector.items(), key=lambda x: (x[0] not in PROSE, len(x[0]), x[0])):
                 light += weight * weight
                 if light >= cosine * cosine * (1 - 1e-9):
                     telling.add(term)
-        return telling
-
-
-def _runs(pieces: Column, telling: str) -> Column:
-    """The joined pieces that start at, or just before, one that holds a telling term."""
-    hits = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda i: F.lower(F.get(pieces, i)).rlike(telling))
-    starts = F.array_distinct(F.flatten(F.transform(
-        hits, lambda i: F.sequence(F.greatest(i - BEFORE, F.lit(0)), i))))
-    return F.flatten(F.transform(starts, lambda i: F.transform(
-        F.sequence(F.lit(1), F.lit(JOINED)), lambda n: F.array_join(F.slice(pieces, i + 1, n), " "))))
+            out += [(t, number, at, len(terms)) for at, t in enumerate(terms) if t in telling]
+        return out
 
 
 def notice_matches(files: DataFrame, file: str, text: str, notices: Iterable[tuple[str, str]] = NOTICES
                    ) -> DataFrame:
-    """``(file, licence, cosine)``: the notice each file's lines come closest to, from 0.75 up.
+    """``(file, licence, cosine)``: the notice that some stretch of each file comes closest to, from 0.75 up.
 
-    Every run of up to eight lines or sentences of the whole text is looked at, if one of its
-    first three holds a telling term.  Ties go to the first licence by name.
+    Where a file has a telling term of a notice, the notice is laid over the text with that term
+    in its place, and compared with the stretch of words below it.  Line ends and other sentences
+    around it don't matter, and whole texts are searched.  Only numbers leave the tasks that read
+    the files.  Ties go to the first licence by name.
     """
     vectors = NoticeVectors(notices)
     spark = files.sparkSession
+    telling = vectors.telling_terms(MIN_COSINE)
+    seeds = F.broadcast(spark.createDataFrame(telling, "seed string, notice int, offset int, length int"))
+    # Per notice, what a term adds to the product with the notice.
     weights = F.broadcast(spark.createDataFrame(
-        [(i, name, term, weight) for i, ((name, _), vector) in enumerate(zip(vectors.notices, vectors.vectors))
-         for term, weight in vector.items()], "notice int, licence string, term string, weight double"))
+        [(i, term, weight * vectors.idf[term]) for i, vector in enumerate(vectors.vectors)
+         for term, weight in vector.items()], "notice int, term string, weight double"))
     idf = F.broadcast(spark.createDataFrame(list(vectors.idf.items()), "term string, idf double"))
-    telling = "|".join(re.escape(t) for t in sorted(vectors.telling_terms(MIN_COSINE)))
-    telling = rf"(?<![\p{{L}}\p{{N}}])(?:{telling})(?![\p{{L}}\p{{N}}])"
-    lines = files.where(F.lower(text).rlike(telling)).select(
-        F.col(file).alias("file"), F.explode(bind(F.split(text, _PIECES), lambda p: _runs(p, telling))).alias("run")
-    ).select("file", F.xxhash64("run").alias("at"), F.col("run").alias("line")).distinct()
-    counts = lines.select("file", "at", F.explode(_terms(F.col("line"))).alias("term")).groupBy(
-        "file", "at", "term").agg(F.count("*").alias("n"))
-    valued = counts.join(idf, "term", "left").withColumn(
-        "value", F.col("n") * F.coalesce("idf", F.lit(vectors.unseen)))
-    length = valued.groupBy("file", "at").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    dots = valued.join(weights, "term").groupBy("file", "at", "notice", "licence").agg(
-        F.sum(F.col("value") * F.col("weight")).alias("dot"))
-    close = dots.join(length, ["file", "at"]).withColumn("cosine", F.col("dot") / F.col("length")).where(
+    names = F.broadcast(spark.createDataFrame(
+        [(i, name) for i, (name, _) in enumerate(vectors.notices)], "notice int, licence string"))
+    words = sorted({term for term, *_ in telling})
+    known = F.array(*map(F.lit, words))
+    anywhere = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(map(re.escape, words))})(?![\p{{L}}\p{{N}}])"
+    read = files.where(F.lower(text).rlike(anywhere)).select(F.col(file).alias("file"), _terms(F.col(text)).alias("terms"))
+    hits = F.filter(F.sequence(F.lit(0), F.size("terms") - 1), lambda i: F.array_contains(known, F.get("terms", i)))
+    laid = read.where(F.size("terms") > 0).select("file", "terms", F.explode(hits).alias("at")).withColumn(
+        "seed", F.get("terms", F.col("at"))).join(seeds, "seed")
+    start = F.col("at") - F.col("offset")
+    below = F.array_distinct(F.slice("terms", F.greatest(start, F.lit(0)) + 1, F.col("length") + F.least(start, F.lit(0))))
+    each = laid.select("file", "at", "offset", "notice", F.explode(below).alias("term"))
+    value = F.coalesce("idf", F.lit(vectors.unseen))
+    close = each.join(idf, "term", "left").join(weights, ["notice", "term"], "left").groupBy(
+        "file", "at", "offset", "notice").agg((F.sum("weight") / F.sqrt(F.sum(value * value))).alias("cosine")).where(
         F.col("cosine") >= MIN_COSINE)
     best = F.min(F.struct((-F.round("cosine", 9)).alias("far"), "licence")).alias("best")
-    return close.groupBy("file").agg(best).select("file", "best.licence", (-F.col("best.far")).alias("cosine"))
+    return close.join(names, "notice").groupBy("file").agg(best).select(
+        "file", "best.licence", (-F.col("best.far")).alias("cosine"))
 
 
 def _folders(path: Column) -> Column:

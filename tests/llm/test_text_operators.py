@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ripewatch.llm import golay_simhash as simhash
-from ripewatch.llm import packing
+from ripewatch.llm import licence_scan, packing
 from ripewatch.llm.backoff_lm import score_texts
 from ripewatch.llm.bpe_counts import TokenCounter, token_counts
 from ripewatch.llm.components import connected_components
@@ -324,6 +324,49 @@ def test_unseen_words_share_what_is_left_for_them(spark):
     assert score[3] < score[4]
 
 
+def test_licence_texts_without_titles_and_wrapped_notices(spark):
+    by_words = {name: text for name, text in licence_scan.NOTICES if name in ("Apache-2.0", "GPL-3.0", "MPL-2.0")}
+    files = [(f"{name}/LICENSE", f"{PROSE}\n\n1. {text}\n\n{PROSE}") for name, text in by_words.items()]
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+              "General Public License as published by the Free Software Foundation").split()
+    wrapped = "\n".join(" # " + " ".join(header[i:i + 2]) for i in range(0, len(header), 2))
+    files += [("x/one.py", f"{wrapped}\n\n{PROSE}"), ("x/two.py", PROSE + " " + PROSE)]
+    found = {r.path: r.licence for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {**{f"{name}/LICENSE": name for name in by_words}, "x/one.py": "GPL-3.0", "x/two.py": None}
+
+
+def test_licence_cosines_equal_every_stretch_of_words(spark):
+    rng = random.Random(13)
+    vectors = licence_scan.NoticeVectors(licence_scan.NOTICES)
+    words = [t for _, terms in vectors.notices for t in terms]
+    files = []
+    for i in range(60):
+        terms = list(rng.choice(vectors.notices)[1])
+        for at in rng.sample(range(len(terms)), len(terms) // rng.choice((2, 4, 9))):
+            terms[at] = rng.choice(["other", rng.choice(words)])
+        files.append((f"f{i}", " ".join(rng.choices(["heron", "boat"], k=rng.randint(0, 9)) + terms)))
+
+    telling = defaultdict(list)
+    for term, notice, offset, _ in vectors.telling_terms(0.75):
+        telling[notice].append((offset, term))
+
+    def best(text, placed):
+        """The best cosine of all stretches, or of those with a telling word in its place."""
+        terms, found = licence_scan.notice_terms(text), 0.0
+        for number, ((_, notice), vector) in enumerate(zip(vectors.notices, vectors.vectors)):
+            for start in range(1 - len(notice), len(terms)):
+                if placed and not any(terms[start + o:start + o + 1] == [t] for o, t in telling[number] if start + o >= 0):
+                    continue
+                here = set(terms[max(start, 0):start + len(notice)])
+                length = math.sqrt(sum(vectors.idf.get(t, vectors.unseen) ** 2 for t in here))
+                found = max(found, sum(vectors.idf[t] * vector[t] for t in here if t in vector) / length)
+        return found if found >= 0.75 else 0.0
+    got = {r.file: r.cosine for r in licence_scan.notice_matches(
+        spark.createDataFrame(files, "file string, text string"), "file", "text").collect()}
+    assert {n: got.get(n, 0.0) for n, _ in files} == pytest.approx({n: best(t, True) for n, t in files}, abs=1e-8)
+    assert {n for n, t in files if best(t, False)} == set(got)
+
+
 def test_licences_own_and_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "nothing"), ("a/b/COPYING", "Text\nLicensed under CC BY-NC 4.0."),
              ("a/y.txt", "head\nLicensed under the Apache License, Version 2.0.\nbody"), ("c/z.txt", None), (None, "plain"),
