@@ -10,7 +10,10 @@ from xxhash import xxh64_intdigest
 
 from ripewatch.llm.word_memo import WordMemo
 
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 10_000_000
+
+# Bytes of an n-gram's hash that are sent; its range is known besides.
+SENT_BYTES = 5
 
 # Part of each word's count that goes to unknown words, and how many words after a context
 # weigh as much as what is known without it.
@@ -33,12 +36,22 @@ class _WordHashes(WordMemo):
 _END = xxh64_intdigest(b"\n") & ~1
 
 
+def _mixed(context: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Odd hashes of tokens after what ``context`` stands for."""
+    out = context * _MIX[0] + tokens
+    out ^= out >> np.uint64(32)
+    out *= _MIX[1]
+    out ^= out >> np.uint64(29)
+    return out | _ODD
+
+
 class Block:
     """The tokens of some texts, and the n-grams among them as sorted, distinct hashes.
 
     Tokens are words with A-Z lower-cased and one end per text.  A text starts in the state
-    that an end leaves.  Hashes of single tokens are even, those of a token with the one
-    before it are odd.
+    that an end leaves.  Hashes of single tokens are even, those of a token with the one or two
+    before it are odd.  ``tokens``, ``pairs`` and ``triples`` give the n-gram at each place;
+    the first token of a text has no triple.
     """
 
     def __init__(self, texts: pd.Series) -> None:
@@ -54,17 +67,17 @@ class Block:
         tokens = np.concatenate(parts)
         self.before = np.arange(len(tokens)) - 1
         self.before[self.starts] = self.starts + self.lengths - 1
-        pairs = tokens[self.before] * _MIX[0] + tokens
-        pairs ^= pairs >> np.uint64(32)
-        pairs *= _MIX[1]
-        pairs ^= pairs >> np.uint64(29)
-        self.grams, where = np.unique(np.concatenate([tokens, pairs | _ODD]), return_inverse=True)
-        self.tokens, self.pairs = where[:len(tokens)], where[len(tokens):]
+        self.later = np.ones(len(tokens), dtype=bool)
+        self.later[self.starts] = False
+        pairs = _mixed(tokens[self.before], tokens)
+        triples = _mixed(pairs[self.before], tokens)[self.later]
+        self.grams, where = np.unique(np.concatenate([tokens, pairs, triples]), return_inverse=True)
+        self.tokens, self.pairs, self.triples = np.split(where.astype(np.int32), [len(tokens), 2 * len(tokens)])
 
     def counts(self, learn: np.ndarray) -> np.ndarray:
         """How often each n-gram occurs in the texts marked in ``learn``."""
         use = np.repeat(learn, self.lengths)
-        return np.bincount(np.concatenate([self.tokens[use], self.pairs[use]]),
+        return np.bincount(np.concatenate([self.tokens[use], self.pairs[use], self.triples[use[self.later]]]),
                            minlength=len(self.grams)).astype(np.uint32)
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
@@ -79,43 +92,106 @@ def unseen_words(once: int, twice: int, met: int) -> int:
     return max(once * (once - 1) // (2 * (twice + 1)), met, 1)
 
 
-def traverse(block: Block, counts: np.ndarray, total: int, distinct: int, unseen: int) -> np.ndarray:
-    """The log10 probability of each token on a left-to-right walk through the automaton.
+class Automaton:
+    """A backoff automaton over the n-grams of a block that training has seen.
 
-    The automaton has a state for every token that can come before another, and a root.  A
-    state has an arc for each token that followed it in training; all others take its failure
-    arc, which costs its weight and leads to the root's arc for the token.  ``counts`` are the
-    training counts of the block's n-grams; they give all weights, which sum to one or less
-    in every state.  The ``unseen`` words that training lacks share what is left for them evenly.
+    There is a state for each known word and each known pair of words, which stand for what was
+    read last, and a root.  A known n-gram is an arc from the state of its first words to that of
+    its last two, with the log10 probability of its last word.  A state without an arc for the
+    next word has a failure arc to the state that forgets the oldest word, with the log10 weight
+    of what the state's own arcs leave.  The root takes any other word for an unseen one and stays.
+
+    Probabilities are smoothed from below: after a context seen n times, the state's own counts
+    weigh n / (n + BACKOFF), and the shorter context the rest, so they sum to one or less.
     """
-    seen = counts[block.tokens].astype(np.float64)
-    context = seen[block.before]
-    root = (np.where(seen > 0, seen - DISCOUNT, DISCOUNT * distinct / unseen) / total if total
-            else np.full(len(seen), 1 / unseen))
-    failure = BACKOFF / (context + BACKOFF)
-    arc = counts[block.pairs] / (context + BACKOFF)
-    return np.log10(arc + failure * root)
+
+    def __init__(self, block: Block, counts: np.ndarray, total: int, distinct: int, unseen: int) -> None:
+        size = len(block.grams)
+        known = counts > 0
+        self.words = size
+        self.unseen = float(np.log10(DISCOUNT * distinct / unseen / total if total else 1 / unseen))
+        chance = np.zeros(size)
+        states = np.zeros(size, dtype=np.int64)
+        short = np.union1d(np.unique(block.tokens), np.unique(block.pairs))
+        short = short[known[short]]
+        states[short] = np.arange(1, len(short) + 1)
+        self.failure, self.weight = np.zeros(len(short) + 1, dtype=np.int64), np.zeros(len(short) + 1)
+        self.weight[1:] = np.log10(BACKOFF / (counts[short] + BACKOFF))
+        place = np.arange(len(block.tokens))
+        keys, targets, arcs = [], [], []
+        # From short to long n-grams, as each leans on the one without its first word.
+        for grams, at, context, end in (
+                (block.tokens, place, None, block.tokens), (block.pairs, place, block.tokens, block.pairs),
+                (block.triples, place[block.later], block.pairs, block.pairs)):
+            found, first = np.unique(grams, return_index=True)
+            found, first = found[known[found]], at[first[known[found]]]
+            if context is None:
+                chance[found], origin = (counts[found] - DISCOUNT) / max(total, 1), np.zeros(len(found), dtype=np.int64)
+            else:
+                shorter = block.tokens if context is block.tokens else block.pairs
+                seen, origin = counts[context[block.before[first]]], states[context[block.before[first]]]
+                chance[found] = (counts[found] + BACKOFF * chance[shorter[first]]) / (seen + BACKOFF)
+            if end is grams and context is not None:
+                self.failure[states[found]] = states[block.tokens[first]]
+            keys.append(origin * size + block.tokens[first])
+            targets.append(states[end[first]])
+            arcs.append(np.log10(chance[found]))
+        self.arcs = dict(zip(np.concatenate(keys).tolist(), range(sum(map(len, keys)))))
+        self.targets, self.gains = np.concatenate(targets).tolist(), np.concatenate(arcs).tolist()
+        self.failure, self.weight = self.failure.tolist(), self.weight.tolist()
+
+    def walk(self, words: list[int], state: int = 0) -> float:
+        """The log10 probability of a text, read from left to right from ``state`` on."""
+        arc_of, size, total = self.arcs.get, self.words, 0.0
+        for word in words:
+            while (arc := arc_of(state * size + word)) is None and state:
+                total += self.weight[state]
+                state = self.failure[state]
+            if arc is None:
+                total += self.unseen
+            else:
+                total += self.gains[arc]
+                state = self.targets[arc]
+        return total
+
+    def scores(self, block: Block) -> list[float]:
+        """The log10 probability of each text of the block."""
+        words, end = block.tokens.tolist(), int(block.tokens[-1])
+        start = self.arcs.get(end)
+        start = 0 if start is None else self.targets[start]
+        return [self.walk(words[i:i + n], start) for i, n in zip(block.starts.tolist(), block.lengths.tolist())]
+
+
+def _sent(grams: np.ndarray) -> bytes:
+    """The low bytes of hashes."""
+    return grams.view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].tobytes()
+
+
+def _received(sent: bytes) -> np.ndarray:
+    out = np.zeros((len(sent) // SENT_BYTES, 8), dtype=np.uint8)
+    out[:, :SENT_BYTES] = np.frombuffer(sent, dtype=np.uint8).reshape(-1, SENT_BYTES)
+    return out.view(np.uint64).ravel()
 
 
 def _split(block: Block, counts: np.ndarray, number: int, buckets: int) -> pd.DataFrame:
     """The block's n-grams and counts, by range of the hash."""
     edges = [-(-(b << 64) // buckets) for b in range(1, buckets)]
     cuts = [0, *np.searchsorted(block.grams, np.array(edges, dtype=np.uint64)), len(block.grams)]
-    rows = [(b, number, block.grams[i:j].tobytes(), counts[i:j].tobytes())
+    rows = [(b, number, _sent(block.grams[i:j]), counts[i:j].tobytes())
             for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
     return pd.DataFrame(rows, columns=["bucket", "block", "grams", "counts"])
 
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """Each block's n-grams of one hash range with their counts over all blocks."""
-    grams = np.concatenate([np.frombuffer(g, dtype=np.uint64) for g in rows["grams"]])
+    grams = np.concatenate([_received(g) for g in rows["grams"]])
     counts = np.concatenate([np.frombuffer(c, dtype=np.uint32) for c in rows["counts"]])
     distinct, where = np.unique(grams, return_inverse=True)
     sums = np.bincount(where, weights=counts, minlength=len(distinct)).astype(np.int64)
     single = sums[distinct & _ODD == 0]
     sizes = {"total": single.sum(), "distinct": (single > 0).sum(), "once": (single == 1).sum(),
              "twice": (single == 2).sum(), "met": (single == 0).sum()}
-    ends = np.cumsum([len(g) // 8 for g in rows["grams"]])[:-1]
+    ends = np.cumsum([len(g) // SENT_BYTES for g in rows["grams"]])[:-1]
     return pd.DataFrame({
         "block": rows["block"], "bucket": rows["bucket"],
         "counts": [c.tobytes() for c in np.split(sums[where].astype(np.uint32), ends)],
@@ -141,12 +217,13 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
                        F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
+    ranges = 1 + blocks // 2
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
                             ).repartition(blocks, "block")
 
     def ask(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
         block = Block(texts["text"])
-        return _split(block, block.counts(texts["learn"].to_numpy(dtype=bool)), int(key[0]), blocks)
+        return _split(block, block.counts(texts["learn"].to_numpy(dtype=bool)), int(key[0]), ranges)
 
     def answer(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = Block(texts["text"])
@@ -160,8 +237,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
             "doc_id": texts["doc_id"], "learn": texts["learn"], "n_tokens": block.lengths,
             "n_known": block.per_text((seen > 0).astype(np.int64)), "train_tokens": total,
             "base_score": block.per_text(base),
-            "score": block.per_text(traverse(
-                block, counts, total, distinct, unseen_words(once, twice, met)))})
+            "score": Automaton(block, counts, total, distinct, unseen_words(once, twice, met)).scores(block)})
 
     asked = dealt.groupBy("block").applyInPandas(ask, "bucket int, block int, grams binary, counts binary")
     added = asked.groupBy("bucket").applyInPandas(

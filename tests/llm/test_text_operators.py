@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ripewatch.llm import golay_simhash as simhash
-from ripewatch.llm import licence_scan, packing
+from ripewatch.llm import backoff_lm, licence_scan, packing
 from ripewatch.llm.backoff_lm import score_texts
 from ripewatch.llm.bpe_counts import TokenCounter, token_counts
 from ripewatch.llm.components import connected_components
@@ -314,6 +314,37 @@ def test_scores_of_held_out_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+@pytest.mark.parametrize("block_bytes", [10_000_000, 900])
+def test_scores_equal_those_of_plain_backoff(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(backoff_lm, "BLOCK_BYTES", block_bytes)
+    rng = random.Random(14)
+    texts = [" ".join(rng.choices(["Tide", "moon", "river", "the", "a", f"w{i}"], k=rng.randint(0, 30))) for i in range(80)]
+    rows = [(i, t, "a") for i, t in enumerate([*texts, None, "one", "a " * 300])]
+    got = {r.doc_id: r for r in score_texts(docs_df(spark, rows), F.col("doc_id") % 4 != 1).collect()}
+
+    split = {i: [*(t or "").lower().split(), "\n"] for i, t, _ in rows}
+    counts = Counter()
+    for i, words in split.items():
+        if i % 4 != 1:
+            led = ["\n", *words]  # a text follows an end
+            counts.update((w,) for w in words)
+            counts.update(tuple(led[j:j + n]) for n in (2, 3) for j in range(len(led) - n + 1))
+    single = {g[0]: n for g, n in counts.items() if len(g) == 1}
+    total = sum(single.values())
+    met = {w for words in split.values() for w in words} - single.keys()
+    unseen = backoff_lm.unseen_words(*(list(single.values()).count(n) for n in (1, 2)), len(met))
+
+    def chance(context, word):
+        if not context:
+            return (single[word] - 0.75 if word in single else 0.75 * len(single) / unseen) / total
+        seen = counts[context]
+        return (counts[*context, word] + 100 * chance(context[1:], word)) / (seen + 100)
+    for i, words in split.items():
+        led = ["\n", *words]
+        want = sum(math.log10(chance(tuple(led[max(j - 2, 0):j]), led[j])) for j in range(1, len(led)))
+        assert got[i].score == pytest.approx(want)
+
+
 def test_unseen_words_share_what_is_left_for_them(spark):
     # Made-up words that training lacks.
     junk = [f"zq{i}" for i in range(40)]
