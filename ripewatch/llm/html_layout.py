@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import textwrap
 from collections import Counter
 from collections.abc import Iterator
 
@@ -53,12 +54,16 @@ IMPLIED_ENDS = {
 }
 ENDS_PARAGRAPH = set(BLOCKS) - {"body", "caption", "option", "legend", "select"}
 
-MAX_PADDED_CELL = 40
-MAX_LIST_INDENT = 20
+# Wider cells run over several lines.  A column is wider only for a long word, up to the second.
+CELL_CHARS = 40
+MAX_PADDED_CELL = 200
+
+# As deep as browsers nest elements.
+MAX_LIST_INDENT = 512
 
 
 class _Node:
-    __slots__ = ("tag", "hidden", "start", "span", "children")
+    __slots__ = ("tag", "hidden", "closed", "start", "span", "rows", "children")
 
     def __init__(self, tag: str, attrs: str = "") -> None:
         self.tag = tag
@@ -67,12 +72,18 @@ class _Node:
         if attrs and not attrs.isspace():
             for name, value in _ATTR.findall(attrs):
                 found.setdefault(name.lower(), html.unescape(value.strip("\"'")))
-        self.hidden = (tag in HIDDEN or "hidden" in found
-                       or bool(_HIDING_STYLE.search(found.get("style", ""))))
-        if tag in ("dialog", "details") and "open" in found:
-            self.hidden = "hidden" in found
+        shown = tag not in HIDDEN or tag == "dialog" and "open" in found
+        self.hidden = not shown or "hidden" in found or bool(_HIDING_STYLE.search(found.get("style", "")))
+        self.closed = tag == "details" and "open" not in found
         self.start = _number(found.get("start"), 1)
         self.span = min(max(_number(found.get("colspan"), 1), 1), 1000)
+        self.rows = min(max(_number(found.get("rowspan"), 1), 0), 65534) or 65534  # 0: all that follow
+
+    def shown(self) -> list[_Node | str]:
+        """The children that may be seen: only the summary of details that are closed."""
+        if not self.closed:
+            return self.children
+        return [c for c in self.children if isinstance(c, _Node) and c.tag == "summary"][:1]
 
 
 def _number(value: str | None, default: int) -> int:
@@ -210,24 +221,53 @@ class _Box:
         self.end_line()
 
 
-def _aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Table rows as text with the columns aligned; very wide cells are not padded for."""
-    widths: Counter = Counter()
+def _wrapped(lines: list[str]) -> list[str]:
+    """The lines of a cell, those that are too wide cut between words."""
+    if all(len(line) <= CELL_CHARS for line in lines):
+        return lines
+    return [part for line in lines for part in (textwrap.wrap(
+        line, CELL_CHARS, break_long_words=False, break_on_hyphens=False) if len(line) > CELL_CHARS else [line])]
+
+
+def _placed(rows: list[list[tuple[list[str], int, int]]]) -> list[list[tuple[int, list[str], int]]]:
+    """The cells of each row with their first column, beside cells that reach down from above."""
+    out: list[list[tuple[int, list[str], int]]] = []
+    taken: dict[int, int] = {}  # columns and the number of rows for which they are taken
     for row in rows:
-        column = 0
-        for lines, span in row:
-            if span == 1:
-                widths[column] = max(widths[column], *map(len, lines or [""]))
+        free, below, column = [], {c: n - 1 for c, n in taken.items() if n > 1}, 0
+        for lines, span, deep in row:
+            while column in taken:
+                column += 1
+            free.append((column, lines, span))
+            if deep > 1:
+                below.update(dict.fromkeys(range(column, column + span), deep - 1))
             column += span
+        out.append(free)
+        taken = below
+    return out
+
+
+def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """Table rows as text with the columns aligned."""
+    placed = _placed(rows)
+    widths: Counter = Counter()
+    for row in placed:
+        for column, lines, span in row:
+            if span == 1:
+                widths[column] = max(widths[column], *(min(len(n), MAX_PADDED_CELL) for n in lines or [""]))
+    starts, at = [], 0
+    for column in range(max((c + span for row in placed for c, _, span in row), default=0)):
+        starts.append(at)
+        at += widths[column] + 2
     out = []
-    for row in rows:
-        for k in range(max((len(lines) for lines, _ in row), default=0)):
-            parts, column = [], 0
-            for lines, span in row:
-                room = sum(min(widths[c], MAX_PADDED_CELL) for c in range(column, column + span))
-                parts.append((lines[k] if k < len(lines) else "").ljust(room + 2 * (span - 1)))
-                column += span
-            out.append("  ".join(parts).rstrip(" "))
+    for row in placed:
+        for k in range(max((len(lines) for _, lines, _ in row), default=0)):
+            text = ""
+            for column, lines, _ in row:
+                if k < len(lines) and lines[k]:
+                    gap = "  " if text else ""
+                    text = (text + gap).ljust(starts[column]) + lines[k]
+            out.append(text)
     return out
 
 
@@ -236,7 +276,8 @@ def render(source: str | None) -> str | None:
 
     Blocks stand on their own lines, paragraphs, headings, lists and tables are set off by an
     empty line, list items carry a bullet or number and are indented, and table cells are
-    aligned in columns.  Head, scripts, styles, templates and hidden elements give no text.
+    aligned in columns, wide ones over several lines.  Head, scripts, styles, templates, hidden
+    elements and the contents of closed details give no text.
     """
     if source is None:
         return None
@@ -265,7 +306,7 @@ def render(source: str | None) -> str | None:
             if node.hidden:
                 continue
             todo.append((node, False))
-            todo.extend((child, True) for child in reversed(node.children))
+            todo.extend((child, True) for child in reversed(node.shown()))
             if tag == "br":
                 box.line or box._begin()
                 box.end_line()
@@ -291,14 +332,14 @@ def render(source: str | None) -> str | None:
         if tag == "table":
             rows = tables.pop()
             box.block(0 if len(boxes) > 1 else 1)
-            box.rows(_aligned([row for row in rows if row]))
+            box.rows(_aligned(rows))
             box.block(0 if len(boxes) > 1 else 1)
         elif tag in CELLS and tables:
             box.end_line()
             boxes.pop()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append((box.lines, node.span))
+            tables[-1][-1].append((_wrapped(box.lines), node.span, node.rows))
         elif tag in BLOCKS:
             if tag in LISTS:
                 box.indent -= 2 * (len(lists) <= MAX_LIST_INDENT)

@@ -42,11 +42,12 @@ class _Host:
 class _Path:
     """A folder of a host: its subfolders, and rules by the start of the next segment."""
 
-    __slots__ = ("folders", "starts")
+    __slots__ = ("folders", "starts", "longest")
 
     def __init__(self) -> None:
         self.folders: dict[str, _Path] = {}
         self.starts: dict[str, tuple[str, str]] = {}
+        self.longest = 0
 
 
 class RuleTrie:
@@ -81,6 +82,7 @@ class RuleTrie:
         for segment in folders:
             folder = folder.folders.setdefault(segment, _Path())
         folder.starts[start] = rule, verdict
+        folder.longest = max(folder.longest, len(start))
 
     def find(self, host: str, path: str) -> tuple[str, str] | None:
         """The longest fitting rule and its verdict."""
@@ -102,7 +104,7 @@ def _deepest(folder: _Path | None, segments: list[str]) -> tuple[str, str] | Non
     for segment in segments:
         if folder is None:
             break
-        for end in range(len(segment), -1, -1) if folder.starts else ():
+        for end in range(min(len(segment), folder.longest), -1, -1) if folder.starts else ():
             if segment[:end] in folder.starts:
                 found = folder.starts[segment[:end]]
                 break
@@ -117,7 +119,8 @@ def url_verdicts(pages: DataFrame, url: Column | str, block: Iterable[str] = (),
 
     The trie is broadcast; ``MAX_RULE_CHARS`` bounds its size.  Where no rule fits, ``rule``
     is null and ``verdict`` is ``default``.  A null address, or one without ``://``, has an
-    empty host and path and fits no rule.  A column named ``into`` is replaced.
+    empty host and path and fits no rule.  Addresses count whole, and the work grows with their
+    length.  A column named ``into`` is replaced; no pages give no rows.
     """
     rules = pages.sparkSession.sparkContext.broadcast(RuleTrie(block, allow))
 

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -23,7 +24,7 @@ from ripewatch.llm.line_dedup import dedup_lines, similar_lines
 from ripewatch.llm.packing import pack
 from ripewatch.llm.queries import vocabulary
 from ripewatch.llm.template_leaks import drop_leaks, find_leaks
-from ripewatch.llm.url_rules import url_verdicts
+from ripewatch.llm.url_rules import RuleTrie, url_verdicts
 
 DOCS = "doc_id long, text string, lang string, source string"
 PROSE = ("the tall heron waits near the river while seven boats drift past the old mill and nobody on "
@@ -432,6 +433,44 @@ def test_page_layout(spark):
     assert [r.text for r in visible_text(pages).collect()] == [None, "hi"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<table><tr><td rowspan=2>Box<td>one<td>1<tr><td>two<td>22<tr><td>end<td>x<td>y</table>",
+     "Box  one  1\n     two  22\nend  x    y"),
+    ("<table><tr><td>a<td rowspan=0 colspan=2>wide<tr><td>b<tr><td>c</table>", "a  wide\nb\nc"),
+    (f"<table><tr><td>{'heron ' * 12}<td>1<tr><td>x<td>2</table>",
+     f"{'heron ' * 5}heron  1\n{'heron ' * 5}heron\nx{' ' * 36}2"),
+    (f"<table><tr><td>{'w' * 60}<td>1<tr><td>x<td>2</table>", f"{'w' * 60}  1\nx{' ' * 61}2"),
+    ("<details><summary>More</summary>hidden</details>shown", "More\nshown"),
+    ("<details open><summary>More</summary>seen</details>", "More\nseen"),
+    ('<details open style="display:none">no</details>a<dialog open hidden>no</dialog><dialog open>b</dialog>', "ab"),
+    ("<ul><li>x" * 30, "\n".join(f"{'  ' * i}- x" for i in range(30)))])
+def test_tables_details_and_deep_lists(page, text):
+    assert render(page) == text
+
+
+def test_very_long_addresses_take_no_longer_than_they_must():
+    trie = RuleTrie(["net/ab/cd"], ["org/"])
+    start = time.process_time()
+    assert trie.find("a.net", "/ab/cd" + "x" * 1_000_000) == ("net/ab/cd", "block")
+    assert trie.find("a.org", "/" + "x" * 1_000_000) == ("org/", "allow")
+    assert trie.find("a.net", "/ab/" + "/" * 300_000) is None
+    assert time.process_time() - start < 1
+
+
+def test_url_rules_equal_trying_every_rule():
+    rng = random.Random(15)
+    hosts, parts = ["net", "a.net", "b.a.net", "org", "x.org"], ["", "a", "ab", "a/", "a/b", "a/b/", "ab/c"]
+    rules = {f"{h}/{p}": rng.choice(["allow", "block"]) for h in hosts for p in parts if rng.random() < 0.5}
+    trie = RuleTrie(*([r for r, v in rules.items() if v == kind] for kind in ("block", "allow")))
+    for _ in range(2000):
+        host = rng.choice(["", "www.", "b."]) + rng.choice(hosts)
+        path = "/" + "".join(rng.choices("ab/c", k=rng.randint(0, 6)))
+        fits = [r for r in rules if f".{host}".endswith("." + r.partition("/")[0]) and path.startswith("/" + r.partition("/")[2])]
+        found = trie.find(host, path)
+        assert (len(found[0]), found[1] in ("allow", "block")) == (max(map(len, fits)), True) if fits else found is None
+        assert found is None or found[0] in fits and rules[found[0]] == found[1]
+
+
 def test_registered_queries_on_odd_tables(spark):
     from ripewatch.llm import queries
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
