@@ -338,8 +338,11 @@ def test_scores_equal_those_of_plain_backoff(spark, monkeypatch, block_bytes):
     def chance(context, word):
         if not context:
             return (single[word] - 0.75 if word in single else 0.75 * len(single) / unseen) / total
-        seen = counts[context]
-        return (counts[*context, word] + 100 * chance(context[1:], word)) / (seen + 100)
+        # Longer contexts count where training has both of their pairs at least twice.
+        if len(context) == 2 and counts[context] < 2:
+            return chance(context[1:], word)
+        own = counts[*context, word] if len(context) == 1 or counts[context[1], word] >= 2 else 0
+        return (own + 100 * chance(context[1:], word)) / (counts[context] + 100)
     for i, words in split.items():
         led = ["\n", *words]
         want = sum(math.log10(chance(tuple(led[max(j - 2, 0):j]), led[j])) for j in range(1, len(led)))
