@@ -25,6 +25,7 @@ from ripewatch.operators import snapshot as S
 from ripewatch.operators.centre_shift import centre_shift as shifted_centres
 from ripewatch.operators.changes import apply_changes, current_documents
 from ripewatch.operators.cluster_counts import compare_cluster_counts as evaluate_counts
+from ripewatch.operators.replay import replay_statuses
 from ripewatch.operators.robust_bounds import robust_bounds as quantile_bounds
 from ripewatch.operators.stability import cluster_stability as resampled_fits
 from ripewatch.plans import cycle as C
@@ -342,6 +343,12 @@ def centre_shift(spark: SparkSession, root: str) -> DataFrame:
     return shifted_centres(read_table(spark, root, "model_history"), read_table(spark, root, "history_centres"))
 
 
+def replay_past_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Per past run, the training rows it saw, the reading its status was about and its cluster."""
+    return replay_statuses(read_table(spark, root, "readings"), read_table(spark, root, "model_history"),
+                           read_table(spark, root, "history_centres"))
+
+
 def latest_model_record(spark: SparkSession, root: str) -> DataFrame:
     """Per model path, the registration in effect: the latest successfully posted uid."""
     return RG.latest_model_record(read_table(spark, root, "model_log"))
