@@ -152,15 +152,16 @@ class Automaton:
     def walk(self, words: list[int], state: int = 0) -> float:
         """The log10 probability of a text, read from left to right from ``state`` on."""
         arc_of, size, total = self.arcs.get, self.words, 0.0
+        weight, failure, gains, targets = self.weight, self.failure, self.gains, self.targets
         for word in words:
             while (arc := arc_of(state * size + word)) is None and state:
-                total += self.weight[state]
-                state = self.failure[state]
+                total += weight[state]
+                state = failure[state]
             if arc is None:
                 total += self.unseen
             else:
-                total += self.gains[arc]
-                state = self.targets[arc]
+                total += gains[arc]
+                state = targets[arc]
         return total
 
     def scores(self, block: Block) -> list[float]:
