@@ -218,6 +218,25 @@ def test_groups_of_similar_lines_equal_those_of_all_pairs(spark):
     assert len(links) > 300 and sum(want[i] != got[i] for i in want) <= 2
 
 
+def test_a_large_family_without_a_common_centre_stays_linked(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)]
+    # Made-up copies of one notice: each is similar to some of the others, and to few in particular.
+    lines = set()
+    for _ in range(400):
+        line = list(words)
+        for at in rng.sample(range(60), 4):
+            line[at] = rng.choice(("maple", "stone", "river", "cloud"))
+        lines.add(" ".join(line))
+    lines = sorted(lines)
+    sets = [{t[i:i + 5] for i in range(len(t) - 4)} for t in lines]
+    links = [(i, j) for j in range(len(lines)) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    rows = spark.createDataFrame([(t,) for t in lines], "line string").withColumn("hash", F.xxhash64("line"))
+    name = {r.hash: lines.index(r.line) for r in rows.collect()}
+    found = [(name[a], name[b]) for a, b in similar_lines(rows).collect()]
+    assert groups_of(found, range(len(lines))) == groups_of(links, range(len(lines)))
+
+
 def test_operators_keep_columns_of_any_name(spark):
     rows = [(i, t, "a", i, "x", True) for i, t in enumerate([PROSE, PROSE, f"{PROSE} {PROSE[:60]} more", "x", None])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row int, gone string, signals boolean")
