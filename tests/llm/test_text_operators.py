@@ -218,6 +218,13 @@ def test_groups_of_similar_lines_equal_those_of_all_pairs(spark):
     assert len(links) > 300 and sum(want[i] != got[i] for i in want) <= 2
 
 
+def test_similar_lines_with_few_common_values_are_linked(spark):
+    # Made-up lines of similarity 0.8 that have only 5 of their first 16 MinHash values in common.
+    lines = ["lake17 market35 north63 light24 forest21 paper98 river17 bridge52 lake34 thunder56 glass87 green0 horse59",
+             "lake17 market35 north64 light24 forest21 paper98 river10 bridge52 lake34 thunder56 glass87 green0 horse53"]
+    assert [r.doc_id for r in dedup_lines(docs_df(spark, [(i, t, "a") for i, t in enumerate(lines)])).collect()] == [0]
+
+
 def test_a_large_family_without_a_common_centre_stays_linked(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)]
