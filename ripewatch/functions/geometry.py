@@ -2,7 +2,8 @@
 
 Model parameters (bounds, centres) are a handful of doubles, so they enter the
 plan as literals: Catalyst folds them and whole-stage codegen compiles the
-arithmetic into the scan's stage.
+arithmetic into the scan's stage.  Expressions over the centres of many fits
+would outgrow what the JVM compiles; ``batch_nearest`` serves those.
 """
 
 from __future__ import annotations
@@ -46,3 +47,27 @@ def nearest(values: Sequence[Column], centres: Sequence[Sequence[float]]) -> Col
     for v in values:
         any_null = any_null | v.isNull()
     return F.when(~any_null, best)
+
+
+def batch_nearest():
+    """``nearest`` for whole batches: a function of columns and centres, to be used inside tasks.
+
+    It takes one numpy array per channel and gives the arrays ``(sq_dist, cluster)``, the same
+    numbers as ``nearest``, as it adds in the same order.
+    """
+    def assign(columns, centres):
+        import numpy as np
+
+        best, cluster = None, np.zeros(len(columns[0]), dtype="int64")
+        for i, centre in enumerate(centres):
+            total = 0.0
+            for x, c in zip(columns, centre):
+                d = x - c
+                total = total + d * d
+            if best is None:
+                best = total
+            else:
+                cluster[total < best] = i
+                best = np.minimum(best, total)
+        return best, cluster
+    return assign

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripewatch.functions.geometry import nearest
-from ripewatch.operators.kmeans import INIT_MODE, INIT_STEPS, MAX_ITER, SEED, TOL, canonical
+from ripewatch.functions.geometry import batch_nearest
+from ripewatch.operators.kmeans import SEED, fitted_centres
 from ripewatch.sources.schemas import CHANNELS
 
 COUNTS = range(2, 7)
@@ -28,57 +27,75 @@ def held_out(key: Column, seed: int, share: float = TEST_SHARE) -> Column:
 def _fits(train: DataFrame, counts: Iterable[int]) -> dict[int, Centres]:
     """The centres of each fit; MLlib needs at least as many rows as clusters."""
     rows = train.select(array_to_vector("features").alias("features"))
-    out = {}
-    for k in counts:
-        fitted = KMeans(k=k, seed=SEED, maxIter=MAX_ITER, tol=TOL, initSteps=INIT_STEPS, initMode=INIT_MODE).fit(rows)
-        out[k] = canonical(c.tolist() for c in fitted.clusterCenters())
-    return out
+    return {k: fitted_centres(rows, k) for k in counts}
 
 
-def _assigned(parts: DataFrame, fits: dict[int, Centres]) -> DataFrame:
-    """One row per reading and fit: ``k, test, x`` and the nearest centre ``n``."""
-    x = [F.col("features")[i] for i in range(len(CHANNELS))]
-    return parts.select("features", "test", F.explode(F.array(*(
-        F.struct(F.lit(k).alias("k"), nearest(x, centres).alias("n")) for k, centres in fits.items()))).alias("f")
-    ).select("f.*", "features", "test")
+def _cluster_sums(fits: dict[int, Centres]):
+    """Per task and cluster of each fit: its training or test rows, summed up.
 
-
-def _silhouettes(assigned: DataFrame) -> DataFrame:
-    """``k, silhouette`` over the test rows, from each cluster's count, sum and sum of squares.
-
-    The mean squared distance from x to n points is |x|^2 - 2 x.S/n + Q/n, with S the points' sum
-    and Q the sum of their squares, so no pair of rows is ever formed.
+    ``n`` rows, their squared distances to the centre (``cost``), the sum of their squares (``q``)
+    and of each channel (``s0``, ``s1``, ...).
     """
-    test = assigned.where("test").select("k", "features", F.col("n.cluster").alias("own"))
-    size = len(CHANNELS)
-
-    def dot(a: Column, b: Column) -> Column:
-        return sum((a[i] * b[i] for i in range(1, size)), a[0] * b[0])
-
-    x = F.col("features")
-    clusters = test.groupBy("k", "own").agg(
-        F.count("*").alias("n"), F.array(*(F.sum(x[i]) for i in range(size))).alias("s"), F.sum(dot(x, x)).alias("q")
-    ).groupBy("k").agg(F.collect_list(F.struct("own", "n", "s", "q")).alias("clusters"))
-
-    def total(c: Column) -> Column:
-        # Rounding can take a sum of squares just below zero.
-        return F.greatest(c["n"] * F.col("xx") - 2 * dot(F.col("features"), c["s"]) + c["q"], F.lit(0.0))
-
-    rows = test.withColumn("xx", dot(x, x)).join(F.broadcast(clusters), "k").where(F.size("clusters") > 1)
-    mine = F.filter("clusters", lambda c: c["own"] == F.col("own"))[0]
-    others = F.filter("clusters", lambda c: c["own"] != F.col("own"))
-    rows = rows.select("k", mine["n"].alias("n"), total(mine).alias("within"),
-                       F.array_min(F.transform(others, lambda c: total(c) / c["n"])).alias("b"))
-    a = F.try_divide(F.col("within"), F.col("n") - 1)
-    value = F.coalesce(F.try_divide(F.col("b") - a, F.greatest(a, "b")), F.lit(0.0))
-    return rows.groupBy("k").agg(F.avg(F.when(F.col("n") == 1, 0.0).otherwise(value)).alias("silhouette"))
+    assign, channels = batch_nearest(), len(CHANNELS)
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        sums = {k: np.zeros((channels + 3, 2 * len(centres))) for k, centres in fits.items()}
+        for rows in batches:
+            x = [rows[f"x{i}"].to_numpy() for i in range(channels)]
+            test, squares = rows["test"].to_numpy().astype("int64"), sum(c * c for c in x)
+            for k, centres in fits.items():
+                distance, cluster = assign(x, centres)
+                part = 2 * cluster + test
+                for i, values in enumerate((None, distance, squares, *x)):
+                    sums[k][i] += np.bincount(part, values, 2 * len(centres))
+        for k, found in sums.items():
+            parts = np.arange(found.shape[1])
+            yield pd.DataFrame({"k": k, "cluster": parts // 2, "test": parts % 2 == 1, "n": found[0].astype("int64"),
+                                "cost": found[1], "q": found[2], **{f"s{i}": found[i + 3] for i in range(channels)}})
+    return run
+
+
+def _silhouette_sums(fits: dict[int, Centres], clusters: dict[int, dict[int, tuple]]):
+    """Per task: the sum of the test rows' silhouettes for each fit.
+
+    ``clusters`` has each cluster's number of test rows, sum of squares and sums.  The mean squared
+    distance from x to n points is |x|^2 - 2 x.S/n + Q/n, with S the points' sum and Q the sum of
+    their squares, so no pair of rows is ever formed.
+    """
+    assign, channels = batch_nearest(), len(CHANNELS)
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        sums = dict.fromkeys(clusters, 0.0)
+        for rows in batches:
+            x = [rows[f"x{i}"].to_numpy() for i in range(channels)]
+            squares = sum(c * c for c in x)
+            for k, known in clusters.items():
+                own = assign(x, fits[k])[1]
+                a, b = np.zeros(len(own)), np.full(len(own), np.inf)
+                for cluster, (n, q, *s) in known.items():
+                    # Rounding can take a sum of squares just below zero.
+                    total = np.maximum(n * squares - 2 * sum(c * v for c, v in zip(x, s)) + q, 0.0)
+                    mine = own == cluster
+                    a[mine] = total[mine] / (n - 1) if n > 1 else np.inf
+                    b[~mine] = np.minimum(b[~mine], total[~mine] / n)
+                most = np.maximum(a, b)
+                counted = (most > 0) & (a < np.inf)  # the others are alone in their cluster, or between equal ones
+                sums[k] += float(((b - a)[counted] / most[counted]).sum())
+        yield pd.DataFrame({"k": list(sums), "total": list(sums.values())})
+    return run
 
 
 def compare_cluster_counts(features: DataFrame, counts: Iterable[int] = COUNTS, seed: int = SEED) -> DataFrame:
     """Fit each number of clusters on 70 % of the rows and evaluate it on all.
 
-    ``features`` has ``_id`` and the array ``features`` of the scaled channels, and is read once
-    per fit and twice more.  One row per count: ``train_rows, test_rows``; ``train_cost`` and
+    ``features`` has ``_id`` and the array ``features`` of the scaled channels, and is read for
+    each fit and twice more.  One row per count: ``train_rows, test_rows``; ``train_cost`` and
     ``test_cost``, the mean squared distance to the nearest centre; and ``silhouette`` of the test
     rows with squared distances: 0 for a row alone in its cluster or between equal ones, null if
     they share one cluster.  Fewer training rows than two fit nothing: there are no rows then.
@@ -87,10 +104,22 @@ def compare_cluster_counts(features: DataFrame, counts: Iterable[int] = COUNTS,
     train = parts.where("not test")
     if len(train.limit(2).collect()) < 2:
         return features.sparkSession.createDataFrame([], EVALUATION)
-    assigned = _assigned(parts, _fits(train, counts))
-    distance = F.col("n.sq_dist")
-    costs = assigned.groupBy("k").agg(
-        F.count_if(~F.col("test")).alias("train_rows"), F.count_if("test").alias("test_rows"),
-        F.avg(F.when(~F.col("test"), distance)).alias("train_cost"),
-        F.avg(F.when(F.col("test"), distance)).alias("test_cost"))
-    return costs.join(F.broadcast(_silhouettes(assigned)), "k", "left")
+    fits = dict(_fits(train, counts))
+    rows = parts.select("test", *(F.col("features")[i].alias(f"x{i}") for i in range(len(CHANNELS))))
+    names = ("n", "cost", "q", *(f"s{i}" for i in range(len(CHANNELS))))
+    schema = "k int, cluster int, test boolean, n bigint, " + ", ".join(f"{name} double" for name in names[1:])
+    # A row per cluster and part of each fit is all that leaves the tasks.
+    found = rows.mapInPandas(_cluster_sums(fits), schema).groupBy("k", "cluster", "test").agg(
+        *(F.sum(name).alias(name) for name in names)).where("n > 0").collect()
+    clusters = {k: {r.cluster: (r.n, *r[5:]) for r in found if r.k == k and r.test} for k in fits}
+    several = {k: known for k, known in clusters.items() if len(known) > 1}
+    totals = {r.k: r.total for r in rows.where("test").mapInPandas(_silhouette_sums(fits, several), "k int, total double")
+              .groupBy("k").agg(F.sum("total").alias("total")).collect()} if several else {}
+    out = []
+    for k in fits:
+        (train_rows, train_cost), (test_rows, test_cost) = (
+            (sum(r.n for r in part), sum(r.cost for r in part))
+            for part in ([r for r in found if r.k == k and r.test == test] for test in (False, True)))
+        out.append((k, train_rows, test_rows, train_cost / train_rows, test_cost / test_rows if test_rows else None,
+                    totals[k] / test_rows if k in totals else None))
+    return features.sparkSession.createDataFrame(out, EVALUATION)

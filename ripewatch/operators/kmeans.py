@@ -111,6 +111,17 @@ def fit_kmeans(clean: DataFrame, bounds: Bounds, k: int = K, seed: int = SEED,
     return FittedModel(pipeline, bounds, centres)
 
 
+def fitted_centres(rows: DataFrame, k: int = K, weight: str | None = None) -> tuple[tuple[float, ...], ...]:
+    """Canonical centres of a fit with the model's settings to the vectors ``features``.
+
+    ``weight`` names a column of row weights.  The rows have few channels, so MLlib is told to
+    compare them one by one; it would otherwise read all rows once more to find that out.
+    """
+    means = KMeans(k=k, seed=SEED, maxIter=MAX_ITER, tol=TOL, initSteps=INIT_STEPS, initMode=INIT_MODE, solver="row")
+    fitted = (means if weight is None else means.setWeightCol(weight)).fit(rows)
+    return canonical(c.tolist() for c in fitted.clusterCenters())
+
+
 def nearest_centre(model: FittedModel) -> Column:
     """Struct ``(sq_dist, cluster)`` for a raw reading, scaled with the model's own bounds.
 

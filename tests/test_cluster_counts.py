@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ripewatch.functions.geometry import batch_nearest, nearest
 from ripewatch.operators import cluster_counts as CC
 
 
@@ -54,3 +56,14 @@ def test_few_or_equal_rows(spark):
     assert CC.compare_cluster_counts(features_df(spark, [])).count() == 0
     same = CC.compare_cluster_counts(features_df(spark, [[0.5] * 8] * 40), counts=[2]).first()
     assert (same.train_cost, same.test_cost, same.silhouette) == (0.0, 0.0, None)
+
+
+def test_batches_get_the_same_numbers_as_rows(spark):
+    rng = random.Random(7)
+    centres = [[rng.random() for _ in range(8)] for _ in range(4)]
+    centres.append(centres[1])  # a tie for each row that is nearest to it
+    points = [[rng.random() for _ in range(8)] for _ in range(200)]
+    rows = features_df(spark, points).select(nearest([F.col("features")[i] for i in range(8)], centres).alias("n")).collect()
+    distances, clusters = batch_nearest()([np.array(x) for x in zip(*points)], centres)
+    assert [(r.n.sq_dist, r.n.cluster) for r in rows] == list(zip(distances.tolist(), clusters.tolist()))
+    assert 1 in clusters and 4 not in clusters
