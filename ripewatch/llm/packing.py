@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ripewatch.llm.columns import cut
-from ripewatch.llm.word_memo import WordMemo, drops_spaces, kept_memo, split_words
+from ripewatch.llm.word_memo import WordMemo, drops_spaces, kept_memo, parts_words, split_words, word_parts
 
 # Tokens that one task packs, and tokens it gathers before it fills windows.
 SHARD_TOKENS = 8_000_000
@@ -28,19 +28,38 @@ class WordIds(WordMemo):
         super().__init__()
         self.encode = Tokenizer.from_str(spec).encode
         self.by_word = drops_spaces(spec)
+        self.by_part = self.by_word and parts_words(spec)
 
     def work_out(self, word: str) -> bytes:
         return np.array(self.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def learn(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of many new words, worked out with one call and remembered."""
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of many words, worked out with one call."""
         found = self.encode("\n".join(words), add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4").tobytes()
         ends = np.cumsum([len(w) + 1 for w in words])
         cuts = (4 * np.searchsorted([start for start, _ in found.offsets], ends)).tolist()
-        new = {word: ids[at:end] for word, at, end in zip(words, [0, *cuts], cuts)}
-        for word, value in new.items():
-            self.keep(word, value)
+        return {word: ids[at:end] for word, at, end in zip(words, [0, *cuts], cuts)}
+
+    def learn(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of many new words, remembered together with those of their parts."""
+        if not self.by_part:
+            new = self._encode_words(words)
+            for word, value in new.items():
+                self.keep(word, value)
+            return new
+        parts = {word: word_parts(word) for word in words}
+        known = {part: self.get(part) for pair in parts.values() for part in pair}
+        fresh = [part for part, value in known.items() if value is None]
+        if fresh:
+            known.update(self._encode_words(fresh))
+            for part in fresh:
+                self.keep(part, known[part])
+        new, fresh = {}, set(fresh)
+        for word, (stem, marks) in parts.items():
+            new[word] = value = known[stem] + known[marks]
+            if stem not in fresh:  # most words with a new stem are never seen again
+                self.keep(word, value)
         return new
 
     def ids(self, text: str | None) -> bytes:

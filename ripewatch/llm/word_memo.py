@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from collections.abc import Callable
 
 from tokenizers import Tokenizer
@@ -14,6 +15,8 @@ MEMO_WORD_CHARS = 64
 # str.split() also cuts at these four, which tokenizers treat as symbols.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
+_LETTERS_AND_MARKS = re.compile(rf"([A-Za-zÀ-ÖØ-öø-ɏ]+)([{re.escape(string.punctuation)}]*)")
+
 
 class WordMemo(dict):
     """Maps words to results that ``work_out`` finds on first sight.
@@ -66,6 +69,30 @@ def drops_spaces(spec: str) -> bool:
         for t in json.loads(spec)["added_tokens"])
 
 
+def parts_words(spec: str) -> bool:
+    """Whether the tokens of a word are those of its ``word_parts``.
+
+    The tokenizer must ignore case and cut between letters and the marks behind them, and no
+    added token may start with a letter.
+    """
+    tokenizer = Tokenizer.from_str(spec)
+    if not tokenizer.normalizer or tokenizer.normalizer.normalize_str("A") != "a":
+        return False
+    letter, marks, both = ([p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(t)]
+                           for t in ("a", string.punctuation, "a" + string.punctuation))
+    return both == letter + marks and not any(
+        t["content"][:1].isalpha() for t in json.loads(spec)["added_tokens"])
+
+
+def word_parts(word: str) -> tuple[str, str]:
+    """A word of Latin letters without its capital, and the marks behind it; other words as they are."""
+    found = _LETTERS_AND_MARKS.fullmatch(word)
+    if not found:
+        return word, ""
+    stem, marks = found.groups()
+    return stem[0].lower() + stem[1:], marks
+
+
 def split_words(text: str) -> list[str]:
     """The words of a text, cut at white space that every tokenizer also takes for such."""
     if any(c in text for c in _SEPARATORS):

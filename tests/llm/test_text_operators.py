@@ -306,6 +306,20 @@ def test_packing_is_an_exact_round_trip_in_proportion(spark):
     assert max(mixed) - min(mixed) <= 12
 
 
+def test_ids_of_a_word_serve_its_capitalised_and_marked_forms():
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    ids, encode = packing.WordIds(spec), Tokenizer.from_str(spec).encode
+    asked = []
+    ids.encode = lambda text, **options: asked.append(text) or encode(text, **options)
+    # Made-up words, some with marks, combining accents or the tokenizer's own special strings.
+    texts = ["zorbel élan it's", "Zorbel, zorbel. Élan... (zorbel) Zorbel,", "dogs' IT'S İstanbul! ΟΔΟΣ, ΟΔΟΣ a_ a_b",
+             "E\u0301lan, x=\u0338 <|endoftext|>. <|ENDOFTEXT|> Endoftext|> a1, $$$ !", "ſee, ǅep ßa ŉx K9. \u212Aelvin,"]
+    for text in texts * 2:
+        assert ids.ids(text) == np.array(encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    assert sum(re.findall(r"\S+", " ".join(asked)).count(w) for w in ("zorbel", "Zorbel", "Zorbel,", "zorbel.")) == 1
+
+
 def test_packing_over_many_shards_with_a_rare_source(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_TOKENS", 500)
     path = vocabulary("word_bpe_49k.json")
